@@ -223,12 +223,12 @@ SELECT g.window_start, g.partition, CAST(coalesce(c.n, 0) AS BIGINT) AS records,
 FROM g LEFT JOIN c USING (window_start, partition)
 """
 
-_DUCK_FIELDS = ("CASE WHEN value = '' THEN [''] WHEN rtrim(value, ',') = '' THEN []::VARCHAR[] "
+DUCK_FIELDS = ("CASE WHEN value = '' THEN [''] WHEN rtrim(value, ',') = '' THEN []::VARCHAR[] "
                 "ELSE string_split(rtrim(value, ','), ',') END")
 
 FEED_QUARANTINE_SQL = "WITH " + _ALL + f""",
 d AS (SELECT DISTINCT topic, partition, "offset", timestamp, value FROM a),
-f AS (SELECT *, len({_DUCK_FIELDS}) AS nf, len({DUCK_TOKENS}) AS nt,
+f AS (SELECT *, len({DUCK_FIELDS}) AS nf, len({DUCK_TOKENS}) AS nt,
              list_filter(string_split(value, ' '), lambda x: x <> '') AS t FROM d)
 SELECT topic, partition, "offset", timestamp, reason, value FROM (
   SELECT *, CASE
@@ -246,11 +246,11 @@ SELECT topic, partition, "offset", timestamp, reason, value FROM (
 
 PARSE_ORDER_FEED_SQL = f"""
 SELECT DISTINCT partition, "offset", timestamp, f[1] AS order_id, f[2] AS product_id, f[3] AS add_to_cart_order
-FROM (SELECT partition, "offset", timestamp, {_DUCK_FIELDS} AS f FROM order_feed) WHERE len(f) >= 3
+FROM (SELECT partition, "offset", timestamp, {DUCK_FIELDS} AS f FROM order_feed) WHERE len(f) >= 3
 """
 
 PEAK_ORDER_MINUTE_SQL = f"""
-WITH l AS (SELECT timestamp, f[1] AS order_id FROM (SELECT timestamp, {_DUCK_FIELDS} AS f FROM order_feed)
+WITH l AS (SELECT timestamp, f[1] AS order_id FROM (SELECT timestamp, {DUCK_FIELDS} AS f FROM order_feed)
            WHERE len(f) >= 3),
 o AS (SELECT order_id, date_trunc('minute', timezone('UTC', min(timestamp))) AS minute FROM l GROUP BY 1),
 m AS (SELECT minute, count(*) AS n FROM o GROUP BY 1),

@@ -190,7 +190,7 @@ def host_report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ reference SQL
-_DUCK_HOST = """
+DUCK_HOST_LINES = """
 r AS (SELECT DISTINCT topic, partition, "offset", timestamp, key,
              list_filter(string_split(value, ' '), lambda x: x <> '') AS t FROM host_feed),
 n AS (SELECT *, len(t) AS n FROM r),
@@ -215,7 +215,7 @@ ok AS (SELECT * FROM v WHERE (family = 'cpu' AND isfinite(c))
           OR (family IN ('memory', 'disk', 'network') AND isfinite(g1) AND isfinite(g2) AND isfinite(g3)))
 """
 
-PARSE_HOST_FEED_SQL = "WITH " + _DUCK_HOST + """
+PARSE_HOST_FEED_SQL = "WITH " + DUCK_HOST_LINES + """
 SELECT partition, "offset", timestamp, key AS hostname, family, c AS cpu_percent,
   CASE WHEN family = 'memory' THEN g1 END AS free_memory, CASE WHEN family = 'memory' THEN g2 END AS used_memory,
   CASE WHEN family = 'memory' THEN g3 END AS memory_percent,
@@ -226,7 +226,7 @@ SELECT partition, "offset", timestamp, key AS hostname, family, c AS cpu_percent
 FROM ok
 """
 
-HOST_DAILY_HEALTH_SQL = "WITH " + _DUCK_HOST + """
+HOST_DAILY_HEALTH_SQL = "WITH " + DUCK_HOST_LINES + """
 SELECT key AS hostname, CAST(timezone('UTC', timestamp) AS DATE) AS day, CAST(count(*) AS BIGINT) AS lines,
        avg(c) AS cpu_mean, max(c) AS cpu_max,
        avg(g3) FILTER (WHERE family = 'memory') AS mem_percent_mean,
@@ -237,14 +237,14 @@ SELECT key AS hostname, CAST(timezone('UTC', timestamp) AS DATE) AS day, CAST(co
 FROM ok GROUP BY 1, 2
 """
 
-HOST_CPU_PERCENTILES_SQL = "WITH " + _DUCK_HOST + """
+HOST_CPU_PERCENTILES_SQL = "WITH " + DUCK_HOST_LINES + """
 SELECT key AS hostname, date_trunc('hour', timezone('UTC', timestamp)) AS hour_start,
        CAST(count(*) AS BIGINT) AS samples, quantile_disc(c, 0.5) AS p50, quantile_disc(c, 0.95) AS p95,
        max(c) AS max_cpu
 FROM ok WHERE family = 'cpu' GROUP BY 1, 2
 """
 
-BUSIEST_HOSTS_SQL = "WITH " + _DUCK_HOST + """,
+BUSIEST_HOSTS_SQL = "WITH " + DUCK_HOST_LINES + """,
 a AS (SELECT CAST(timezone('UTC', v.timestamp) AS DATE) AS day, v.key AS hostname,
              avg(CASE WHEN v.family = 'cpu' AND isfinite(v.c) THEN v.c END) AS cpu_mean,
              count(CASE WHEN v.family = 'cpu' AND isfinite(v.c) THEN 1 END) AS cpu_lines,
@@ -264,7 +264,7 @@ SELECT hostname, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) /
 FROM s WHERE gap_end IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 600000000
 """
 
-HOST_CPU_ANOMALIES_SQL = "WITH " + _DUCK_HOST + """,
+HOST_CPU_ANOMALIES_SQL = "WITH " + DUCK_HOST_LINES + """,
 cpu AS (SELECT key AS hostname, timestamp, c FROM ok WHERE family = 'cpu' AND key IS NOT NULL),
 b AS (SELECT hostname, CAST(hour(timezone('UTC', timestamp)) AS INTEGER) AS hour, avg(c) AS m,
              stddev_pop(c) AS s, count(*) AS n

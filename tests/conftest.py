@@ -15,9 +15,7 @@ def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
     session = build_session("local[*]", "cartpulse-tests", conf)
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="cartpulse-state-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cartpulse-state-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
