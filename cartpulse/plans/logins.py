@@ -23,7 +23,7 @@ from ..sources.tables import day_of_partition, read_table
 
 RECORD = ["partition", "offset", "timestamp"]
 SESSION_GAP = "30 minutes"
-SKETCH_RSD = 0.005
+SKETCH_RSD = 0.007  # see plans.orders.SKETCH_RSD
 
 
 # ------------------------------------------------------------ feed parsing

@@ -17,9 +17,10 @@ from ..operators.joins import MONEY, broadcast_if_small, price_lookup, with_pric
 from ..operators.ranking import top_k
 from ..sources.tables import day_of_partition, read_table
 
-# Relative standard deviation asked of the distinct-count sketch; an estimate
-# lands well within 2% of the exact count (four standard errors).
-SKETCH_RSD = 0.005
+# Relative standard deviation asked of the distinct-count sketch (2^15
+# registers, 0.57% standard error): the 2% bound is about 3.5 standard errors
+# at any size, and small daily counts are counted almost exactly.
+SKETCH_RSD = 0.007
 
 
 def order_clients(heads: DataFrame) -> DataFrame:
@@ -218,11 +219,17 @@ def late_partitions(heads: DataFrame, reg: DataFrame, login: DataFrame) -> DataF
 
 def approx_buyers(heads: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
     """Per landed day: estimated distinct buyers (HyperLogLog++ sketch, merged
-    across tasks) and exact distinct orders."""
-    agg = heads.groupBy("order_date").agg(
-        F.approx_count_distinct("user_name", rsd).cast("double").alias("buyers_estimate"),
-        F.count_distinct("order_id").alias("orders"))
-    return agg.select(day_of_partition("order_date").alias("day"), "buyers_estimate", "orders")
+    across tasks) and exact distinct orders.
+
+    The two run as separate aggregates joined on the day: in one aggregate
+    the exact distinct count would key the partial aggregation by (day,
+    order) and give every such group its own sketch buffer.
+    """
+    buyers = heads.groupBy("order_date").agg(
+        F.approx_count_distinct("user_name", rsd).cast("double").alias("buyers_estimate"))
+    orders = heads.groupBy("order_date").agg(F.count_distinct("order_id").alias("orders"))
+    return (buyers.join(orders, "order_date")
+                  .select(day_of_partition("order_date").alias("day"), "buyers_estimate", "orders"))
 
 
 def latest_prices(prices: DataFrame) -> DataFrame:

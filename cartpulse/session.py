@@ -64,6 +64,11 @@ def state_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Optional session setting that separates the state of independent runs over
+# the same input (for example repeated timing runs).
+RUN_TAG = "cartpulse.run.tag"
+
+
 def scoped_dir(spark: SparkSession, kind: str, *scope: str) -> str:
     """A folder under the state root for one job and one input.
 
@@ -71,6 +76,7 @@ def scoped_dir(spark: SparkSession, kind: str, *scope: str) -> str:
     folder is hashed so that runs over different inputs never share state,
     while a rerun over the same input resumes from the same checkpoint.
     """
-    digest = hashlib.sha1("\x00".join(scope).encode()).hexdigest()[:16]
+    tag = spark.conf.get(RUN_TAG, "") or ""
+    digest = hashlib.sha1("\x00".join((*scope, tag)).encode()).hexdigest()[:16]
     name = scope[0] if scope else "job"
     return f"{state_root(spark)}/cartpulse/{kind}/{name}-{digest}"

@@ -35,16 +35,25 @@ class ReportStore:
         return path_exists(spark, self.path(metric))
 
     def replace_days(self, df: DataFrame, metric: str, day_col: str = "day") -> None:
-        """Write a batch report; the days present in ``df`` are replaced."""
-        (df.write.mode("overwrite")
+        """Write a batch report; the days present in ``df`` are replaced.
+
+        Report documents are a few rows per day, so each day is written by
+        one task as one file.
+        """
+        (df.repartition(day_col).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(day_col)
            .parquet(self.path(metric)))
 
     def write_batch(self, df: DataFrame, metric: str, batch_id: int,
                     day_col: str = "day") -> None:
-        """Write one micro-batch's documents; a retry of the batch replaces them."""
+        """Write one micro-batch's documents; a retry of the batch replaces them.
+
+        A micro-batch is bounded by its trigger, so its rows are grouped by day
+        first: one file per day and batch instead of one per task and day.
+        """
         (df.withColumn("batch", F.lit(int(batch_id)).cast("bigint"))
+           .repartition(day_col)
            .write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(day_col, "batch")
