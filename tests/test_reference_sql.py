@@ -9,7 +9,7 @@ from tests.compare import assert_same, duck
 
 MODULES = ["cartpulse.plans.daily_reports", "cartpulse.plans.orders", "cartpulse.plans.logins",
            "cartpulse.plans.hosts", "cartpulse.plans.feed_audits", "cartpulse.plans.baskets",
-           "cartpulse.plans.store_merge", "cartpulse.streaming.jobs"]
+           "cartpulse.plans.store_merge", "cartpulse.plans.series", "cartpulse.streaming.jobs"]
 
 
 def _cases():
