@@ -145,7 +145,31 @@ def peak_minutes(order_feed: DataFrame) -> DataFrame:
                           F.col("best.n").alias("orders_in_minute"), "orders_in_day")
 
 
+def heavy_hitters(order_feed: DataFrame, share: float = 0.0075) -> DataFrame:
+    """Products sold in at least ``share`` of a UTC day's accepted order
+    records, with their counts.
+
+    Counts are exact: the per-(day, product) aggregate is combined map-side
+    before the shuffle, so its size is bounded by the products sold, and an
+    exact count meets any error bound a sketch would be held to.  With the
+    cut between 0.5% and 1% every product above 1% is kept and none below
+    0.5% is.
+    """
+    recs = distinct_records(parse_order_lines(order_feed, 2, keep=["topic", "partition", "offset", "timestamp"]))
+    recs = recs.select(utc_day("timestamp").alias("day"), F.col("product_id").alias("productid"))
+    counts = recs.groupBy("day", "productid").agg(F.count(F.lit(1)).alias("sells_estimate"))
+    totals = counts.groupBy("day").agg(F.sum("sells_estimate").alias("n"))
+    return (counts.join(totals, "day")
+                  .where(F.col("sells_estimate") >= F.col("n") * F.lit(share))
+                  .select("day", "productid", "sells_estimate"))
+
+
 # ------------------------------------------------------------------- jobs
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-hitter products per UTC day in the order feed."""
+    return heavy_hitters(read_table(spark, data_dir, "order_feed"))
+
+
 def feed_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three feeds as one de-duplicated record table with a day column."""
     return intake(all_records(spark, data_dir))
