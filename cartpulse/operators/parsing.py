@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.shop import is_info, is_login, not_error
 from ..functions.text import blank_tokens, comma_fields, finite_number, log_tokens, token
+from ..sources.feeds import spread
 
 LOGIN_TOKENS = 16
 REGISTRATION_TOKENS = 17
@@ -32,6 +33,16 @@ def _passthrough(df: DataFrame) -> list[str]:
     return [c for c in ("key", "topic", "partition", "offset", "timestamp") if c in df.columns]
 
 
+def _bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Catalyst inlines a projected column into every expression that uses it
+    (and pushes filters below the projection), so a column read by many
+    expressions would be recomputed each time; a lambda variable is not.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 # ---------------------------------------------------------------- order feed
 def order_fields(df: DataFrame) -> DataFrame:
     """Add ``fields``: the value split at ',' with trailing empty fields dropped."""
@@ -47,7 +58,7 @@ def parse_order_lines(df: DataFrame, min_fields: int = 3,
     """
     keep = keep if keep is not None else _passthrough(df)
     fields = comma_fields("value")
-    return (df.select(*keep, fields.alias("_f"))
+    return (spread(df.select(*keep, "value")).select(*keep, fields.alias("_f"))
               .where(F.size("_f") >= min_fields)
               .select(*keep,
                       token(F.col("_f"), 0).alias("order_id"),
@@ -60,28 +71,32 @@ def with_log_tokens(df: DataFrame) -> DataFrame:
     return df.withColumn("tokens", log_tokens("value"))
 
 
+def log_fields(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Every record with ``n_tokens`` and the fields the log jobs read by
+    position: user_name (14), log_level (8), action (10), service_token (6)
+    and status (12).  The tokens are computed once per record."""
+    keep = keep if keep is not None else _passthrough(df)
+
+    def fields(t: Column) -> Column:
+        return F.struct(F.size(t).alias("n_tokens"), token(t, 14).alias("user_name"),
+                        token(t, 8).alias("log_level"), token(t, 10).alias("action"),
+                        token(t, 6).alias("service_token"), token(t, 12).alias("status"))
+
+    base = spread(df.select(*keep, "value"))
+    parsed = base.select(*keep, _bind(log_tokens("value"), fields).alias("_l"))
+    return parsed.select(*keep, "_l.*")
+
+
 def parse_login_log(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """User, level and action of 16-token login lines (tokens 14, 8, 10);
     also the service (token 6) and status (token 12) the failure report reads."""
-    keep = keep if keep is not None else _passthrough(df)
-    return (df.select(*keep, log_tokens("value").alias("_t"))
-              .where(F.size("_t") == LOGIN_TOKENS)
-              .select(*keep,
-                      token(F.col("_t"), 14).alias("user_name"),
-                      token(F.col("_t"), 8).alias("log_level"),
-                      token(F.col("_t"), 10).alias("action"),
-                      token(F.col("_t"), 6).alias("service_token"),
-                      token(F.col("_t"), 12).alias("status")))
+    return log_fields(df, keep).where(F.col("n_tokens") == LOGIN_TOKENS).drop("n_tokens")
 
 
 def parse_registration_log(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """User and level of 17-token registration lines (tokens 14 and 8)."""
-    keep = keep if keep is not None else _passthrough(df)
-    return (df.select(*keep, log_tokens("value").alias("_t"))
-              .where(F.size("_t") == REGISTRATION_TOKENS)
-              .select(*keep,
-                      token(F.col("_t"), 14).alias("user_name"),
-                      token(F.col("_t"), 8).alias("log_level")))
+    return (log_fields(df, keep).where(F.col("n_tokens") == REGISTRATION_TOKENS)
+            .drop("n_tokens", "action", "service_token", "status"))
 
 
 def filter_info_level(df: DataFrame, level_col: str = "log_level") -> DataFrame:
@@ -100,32 +115,47 @@ def filter_successful_registrations(df: DataFrame) -> DataFrame:
 
 
 # -------------------------------------------------------------- host metrics
-def _host_columns(tokens: Column) -> tuple[Column, list[Column], Column]:
-    n = F.size(tokens)
-    family = None
-    for name, (count, _, _) in HOST_FAMILIES.items():
-        family = (F.when(n == count, F.lit(name)) if family is None
-                  else family.when(n == count, F.lit(name)))
-    gauges = []
-    all_numbers = None
-    for name, (count, positions, names) in HOST_FAMILIES.items():
-        values = [finite_number(token(tokens, p)) for p in positions]
-        ok = values[0].isNotNull()
-        for v in values[1:]:
-            ok = ok & v.isNotNull()
-        all_numbers = (F.when(n == count, ok) if all_numbers is None
-                       else all_numbers.when(n == count, ok))
-        for v, g in zip(values, names):
-            gauges.append(F.when(n == count, v).alias(g))
-    return family, gauges, all_numbers.otherwise(F.lit(False))
-
-
-def host_reject_reason(tokens: Column) -> Column:
-    """'token_count' for an unknown shape, 'not_number' for a bad selected
-    token, NULL for an accepted line."""
-    family, _, ok = _host_columns(tokens)
-    return (F.when(family.isNull(), F.lit("token_count"))
-             .when(~ok, F.lit("not_number")))
+HOST_POSITIONS = sorted({p for _, positions, _ in HOST_FAMILIES.values() for p in positions})
+
+
+def host_line(value: Column | str) -> Column:
+    """A struct describing one host metric line: ``family`` (NULL for an
+    unknown token count), ``reason`` ('token_count', 'not_number' or NULL when
+    accepted) and the ten gauges, NULL outside the line's family."""
+    v = F.col(value) if isinstance(value, str) else value
+
+    def from_values(x: Column) -> Column:
+        n = x["n"]
+        family = None
+        ok = None
+        for name, (count, positions, _) in HOST_FAMILIES.items():
+            all_set = None
+            for p in positions:
+                all_set = x[f"v{p}"].isNotNull() if all_set is None else all_set & x[f"v{p}"].isNotNull()
+            family = F.when(n == count, F.lit(name)) if family is None else family.when(n == count, F.lit(name))
+            ok = F.when(n == count, all_set) if ok is None else ok.when(n == count, all_set)
+        reason = F.when(family.isNull(), F.lit("token_count")).when(~ok, F.lit("not_number"))
+        gauges = [F.when(n == count, x[f"v{p}"]).alias(g)
+                  for _, (count, positions, names) in HOST_FAMILIES.items()
+                  for p, g in zip(positions, names)]
+        return F.struct(F.when(reason.isNull(), family).alias("family"), reason.alias("reason"), *gauges)
+
+    def from_tokens(t: Column) -> Column:
+        values = F.struct(F.size(t).alias("n"), *[finite_number(token(t, p)).alias(f"v{p}") for p in HOST_POSITIONS])
+        return _bind(values, from_values)
+
+    return _bind(blank_tokens(v), from_tokens)
+
+
+def host_metric_values(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Every record with ``hostname`` (the record key), ``family``, ``reason``
+    and the gauges; rejected lines have a NULL family.  Callers that shuffle
+    the records anyway filter on ``family`` after the shuffle, so that the
+    parsing runs in parallel on the shuffled side."""
+    keep = keep if keep is not None else [c for c in _passthrough(df) if c != "key"]
+    base = spread(df.select(*keep, F.col("key").alias("hostname"), "value"))
+    parsed = base.select(*keep, "hostname", host_line("value").alias("_h"))
+    return parsed.select(*keep, "hostname", "_h.family", "_h.reason", *[f"_h.{g}" for g in HOST_GAUGES])
 
 
 def parse_host_metrics(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -136,13 +166,7 @@ def parse_host_metrics(df: DataFrame, keep: list[str] | None = None) -> DataFram
     finite decimal number.  Gauges outside the line's family are NULL.  The
     record key is the host name.
     """
-    keep = keep if keep is not None else [c for c in _passthrough(df) if c != "key"]
-    tokens = blank_tokens("value")
-    staged = df.select(*keep, F.col("key").alias("hostname"), tokens.alias("_t"))
-    family, gauges, ok = _host_columns(F.col("_t"))
-    return (staged.select(*keep, "hostname", family.alias("family"), *gauges, ok.alias("_ok"))
-                  .where(F.col("_ok"))
-                  .drop("_ok"))
+    return host_metric_values(df, keep).where(F.col("family").isNotNull()).drop("reason")
 
 
 def split_metric_families(parsed: DataFrame) -> dict[str, DataFrame]:

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import blank_tokens, comma_fields, log_tokens
+from ..functions.text import comma_fields, log_tokens
 from ..functions.time import floor_to, seconds_between, utc_day
-from ..operators.parsing import host_reject_reason, parse_order_lines
-from ..sources.feeds import RECORD_KEY, distinct_records
+from ..operators.parsing import host_line, parse_order_lines
+from ..sources.feeds import distinct_records, spread
 from ..sources.tables import read_table
 from .logins import DUCK_TOKENS
 
@@ -50,12 +50,13 @@ def reject_reason() -> F.Column:
     return (F.when(topic == "order_items", F.when(short, F.lit("short")))
              .when(topic == "user_login", F.when(n_log != 16, F.lit("token_count")))
              .when(topic == "user_register", F.when(n_log != 17, F.lit("token_count")))
-             .when(topic == "host_metrics", host_reject_reason(blank_tokens("value"))))
+             .when(topic == "host_metrics", host_line("value")["reason"]))
 
 
 def quarantine(records: DataFrame) -> DataFrame:
     """Rejected records with the reason, one row per record."""
-    rej = records.select("topic", "partition", "offset", "timestamp", reject_reason().alias("reason"), "value")
+    base = spread(records.select("topic", "partition", "offset", "timestamp", "value"))
+    rej = base.select("topic", "partition", "offset", "timestamp", reject_reason().alias("reason"), "value")
     return distinct_records(rej.where(F.col("reason").isNotNull()))
 
 

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from ..functions.text import blank_tokens, finite_number, token
 from ..functions.time import floor_to, hour_of_day, seconds_between, utc_day, utc_hour
-from ..operators.parsing import HOST_GAUGES, host_reject_reason, parse_host_metrics
+from ..operators.parsing import HOST_GAUGES, host_metric_values
 from ..operators.ranking import top_k
 from ..session import scoped_dir
-from ..sources.feeds import distinct_records
+from ..sources.feeds import distinct_records, spread
 from ..sources.tables import read_table
 
 RECORD = ["partition", "offset", "timestamp"]
@@ -27,16 +27,19 @@ QUANTILE_ACCURACY = 10_000
 
 
 def host_lines(host_feed: DataFrame) -> DataFrame:
-    """Accepted host metric lines, one per record."""
-    parsed = parse_host_metrics(host_feed, keep=RECORD)
-    return distinct_records(parsed, ["partition", "offset"])
+    """Accepted host metric lines, one per record.  Rejected lines are
+    dropped after the de-duplication shuffle, so parsing stays on its
+    parallel side."""
+    parsed = host_metric_values(host_feed, keep=RECORD)
+    return (distinct_records(parsed, ["partition", "offset"])
+            .where(F.col("family").isNotNull()).drop("reason"))
 
 
 def cpu_values(host_feed: DataFrame) -> DataFrame:
     """(timestamp, hostname, cpu) of accepted CPU lines, one per record."""
     t = blank_tokens("value")
-    recs = host_feed.select(*RECORD, F.col("key").alias("hostname"),
-                            F.when(F.size(t) == 9, finite_number(token(t, 3))).alias("cpu"))
+    recs = spread(host_feed.select(*RECORD, F.col("key").alias("hostname"), "value")).select(
+        *RECORD, "hostname", F.when(F.size(t) == 9, finite_number(token(t, 3))).alias("cpu"))
     return distinct_records(recs.where(F.col("cpu").isNotNull()), ["partition", "offset"])
 
 
@@ -82,11 +85,9 @@ def approx_cpu_quantiles(host_feed: DataFrame, accuracy: int = QUANTILE_ACCURACY
 
 def busiest(host_feed: DataFrame, n: int = 5) -> DataFrame:
     """Top hosts by mean CPU per day, with the share of rejected lines."""
-    t = blank_tokens("value")
-    recs = host_feed.where(F.col("key").isNotNull()).select(
-        *RECORD, F.col("key").alias("hostname"),
-        F.when(F.size(t) == 9, finite_number(token(t, 3))).alias("cpu"),
-        host_reject_reason(t).isNotNull().alias("rejected"))
+    lines = host_metric_values(host_feed.where(F.col("key").isNotNull()), keep=RECORD)
+    recs = lines.select(*RECORD, "hostname", F.col("cpu_percent").alias("cpu"),
+                        F.col("reason").isNotNull().alias("rejected"))
     recs = distinct_records(recs, ["partition", "offset"])
     agg = recs.groupBy(utc_day("timestamp").alias("day"), "hostname").agg(
         F.avg("cpu").alias("cpu_mean"), F.count("cpu").alias("cpu_lines"),

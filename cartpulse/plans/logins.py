@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ..functions.shop import is_login, not_error, platform_of
 from ..functions.text import blank_tokens, log_tokens, token
 from ..functions.time import day_key, floor_to, utc_day, utc_hour
-from ..operators.parsing import (filter_successful_logins, parse_login_log,
-                                 parse_registration_log)
+from ..operators.parsing import (LOGIN_TOKENS, REGISTRATION_TOKENS, filter_successful_logins,
+                                 log_fields)
 from ..operators.ranking import top_k
 from ..sources.feeds import distinct_records
 from ..sources.tables import day_of_partition, read_table
@@ -28,15 +28,20 @@ SKETCH_RSD = 0.007  # see plans.orders.SKETCH_RSD
 
 # ------------------------------------------------------------ feed parsing
 def login_lines(app_feed: DataFrame) -> DataFrame:
-    """Parsed 16-token login lines of topic 'user_login', one per record."""
-    parsed = parse_login_log(app_feed.where(F.col("topic") == "user_login"), keep=RECORD)
-    return distinct_records(parsed, ["partition", "offset"])
+    """Parsed 16-token login lines of topic 'user_login', one per record.
+    Lines of other lengths are dropped after the de-duplication shuffle, so
+    tokenizing stays on its parallel side."""
+    parsed = log_fields(app_feed.where(F.col("topic") == "user_login"), keep=RECORD)
+    return (distinct_records(parsed, ["partition", "offset"])
+            .where(F.col("n_tokens") == LOGIN_TOKENS).drop("n_tokens"))
 
 
 def registration_lines(app_feed: DataFrame) -> DataFrame:
     """Parsed 17-token registration lines of topic 'user_register'."""
-    parsed = parse_registration_log(app_feed.where(F.col("topic") == "user_register"), keep=RECORD)
-    return distinct_records(parsed, ["partition", "offset"])
+    parsed = log_fields(app_feed.where(F.col("topic") == "user_register"), keep=RECORD)
+    return (distinct_records(parsed, ["partition", "offset"])
+            .where(F.col("n_tokens") == REGISTRATION_TOKENS)
+            .select(*RECORD, "user_name", "log_level"))
 
 
 def successful_login_records(app_feed: DataFrame) -> DataFrame:
@@ -46,11 +51,19 @@ def successful_login_records(app_feed: DataFrame) -> DataFrame:
                      utc_day("timestamp").alias("day"))
 
 
+def login_users_flagged(app_feed: DataFrame) -> DataFrame:
+    """(timestamp, user_name, ok) of every login record, ``ok`` marking
+    successful logins; redeliveries are kept, as distinct-user counts need no
+    record de-duplication.  Aggregates test ``ok`` inside the aggregate, so
+    the tokenizing runs after the input is spread over the cores."""
+    parsed = log_fields(app_feed.where(F.col("topic") == "user_login"), keep=["timestamp"])
+    ok = (F.col("n_tokens") == LOGIN_TOKENS) & not_error("log_level") & is_login("action")
+    return parsed.select("timestamp", "user_name", ok.alias("ok"))
+
+
 def accepted_login_users(app_feed: DataFrame) -> DataFrame:
-    """(timestamp, user_name) of successful login lines, redeliveries kept:
-    distinct-user counts need no record de-duplication."""
-    parsed = parse_login_log(app_feed.where(F.col("topic") == "user_login"), keep=["timestamp"])
-    return filter_successful_logins(parsed).select("timestamp", "user_name")
+    """(timestamp, user_name) of successful login lines."""
+    return login_users_flagged(app_feed).where("ok").select("timestamp", "user_name")
 
 
 def tokens_of_lines(app_feed: DataFrame) -> DataFrame:
@@ -215,10 +228,11 @@ def error_digest(app_feed: DataFrame) -> DataFrame:
 
 
 def approx_active_users(app_feed: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    ok = accepted_login_users(app_feed)
-    agg = ok.groupBy(utc_day("timestamp").alias("d")).agg(
-        F.approx_count_distinct("user_name", rsd).cast("double").alias("dau_estimate"))
-    return agg.select(day_key("d").alias("date"), "dau_estimate")
+    recs = login_users_flagged(app_feed)
+    agg = recs.groupBy(utc_day("timestamp").alias("d")).agg(
+        F.approx_count_distinct(F.when(F.col("ok"), F.col("user_name")), rsd).cast("double").alias("dau_estimate"),
+        F.count_if("ok").alias("accepted"))
+    return agg.where(F.col("accepted") > 0).select(day_key("d").alias("date"), "dau_estimate")
 
 
 def active_users_series(app_feed: DataFrame, every_seconds: int = 10) -> DataFrame:
@@ -228,13 +242,14 @@ def active_users_series(app_feed: DataFrame, every_seconds: int = 10) -> DataFra
     whenever it arrived.  New users per window are summed over the day's
     windows in order; a day has at most 86400 / every_seconds windows.
     """
-    ok = accepted_login_users(app_feed)
+    recs = login_users_flagged(app_feed)
     width = F.expr(f"INTERVAL {every_seconds} SECONDS")
-    ok = ok.select(utc_day("timestamp").alias("d"), "user_name",
-                   (floor_to("timestamp", every_seconds) + width).alias("window_end"))
-    windows = ok.select("d", "window_end").distinct()
-    first = (ok.groupBy("d", "user_name").agg(F.min("window_end").alias("window_end"))
-               .groupBy("d", "window_end").agg(F.count(F.lit(1)).alias("new_users")))
+    recs = recs.select(utc_day("timestamp").alias("d"), "user_name", "ok",
+                       (floor_to("timestamp", every_seconds) + width).alias("window_end"))
+    windows = recs.groupBy("d", "window_end").agg(F.max("ok").alias("ok")).where("ok").drop("ok")
+    first = (recs.groupBy("d", "user_name").agg(F.min(F.when(F.col("ok"), F.col("window_end"))).alias("window_end"))
+                 .where(F.col("window_end").isNotNull())
+                 .groupBy("d", "window_end").agg(F.count(F.lit(1)).alias("new_users")))
     run = Window.partitionBy("d").orderBy("window_end").rowsBetween(Window.unboundedPreceding, 0)
     series = windows.join(first, ["d", "window_end"], "left").na.fill(0, ["new_users"])
     return series.select("window_end", day_key("d").alias("date"),

@@ -24,6 +24,23 @@ def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     return df.dropDuplicates(key or [c for c in RECORD_KEY if c in df.columns])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small batch input over the cluster's cores before CPU-heavy
+    text parsing.
+
+    A feed that landed as one small file is read by one task; an input that
+    the scan already splits into at least as many partitions as there are
+    cores is returned unchanged, so large inputs pay no extra shuffle.
+    Streams are returned unchanged too.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def feed_files(data_dir: str, name: str) -> str:
     """A path pattern a file stream can watch for one landed feed.
 
