@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.shop import is_info, is_login, not_error
+from ..functions.shop import is_info, is_login, not_error, platform_of
 from ..functions.text import blank_tokens, comma_fields, finite_number, log_tokens, token
 from ..sources.feeds import spread
 
@@ -169,6 +169,16 @@ def parse_host_metrics(df: DataFrame, keep: list[str] | None = None) -> DataFram
     return host_metric_values(df, keep).where(F.col("family").isNotNull()).drop("reason")
 
 
+def classify_client(df: DataFrame, client_col: str = "client") -> DataFrame:
+    """Add ``platform``: exactly 'pc', exactly 'iOS', otherwise 'android'."""
+    return df.withColumn("platform", platform_of(client_col))
+
+
+def project_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select and rename columns: ``{new_name: source_column}``."""
+    return df.select(*[F.col(src).alias(new) for new, src in mapping.items()])
+
+
 def split_metric_families(parsed: DataFrame) -> dict[str, DataFrame]:
     """Route parsed host lines to one DataFrame per family."""
     out = {}

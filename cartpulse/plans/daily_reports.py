@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.shop import is_info
+from ..operators.aggregates import count_distinct_rows, count_rows, fill_empty_periods
 from ..operators.joins import MONEY, price_lookup, with_price
 from ..operators.ranking import SLOT_NAMES, top_k, top_k_slots
 from ..session import scoped_dir, use_utc
@@ -26,22 +27,21 @@ def registrations_per_day(reg_log: DataFrame, day=None) -> DataFrame:
     """(date, regCnt): rows at level exactly 'INFO' per reg_time partition.
     Repeated rows count each time; a day without INFO rows gets 0."""
     df = scan_day(reg_log, "reg_time", day)
-    return (df.groupBy("reg_time")
-              .agg(F.count_if(is_info("log_level")).alias("regCnt"))
-              .select(day_number("reg_time").alias("date"), "regCnt"))
+    return (count_rows(df, ["reg_time"], is_info("log_level"), "regCnt")
+            .select(day_number("reg_time").alias("date"), "regCnt"))
 
 
 def registrations_filled(reg_log: DataFrame) -> DataFrame:
     """Registrations over every calendar day from the first to the last
     partition, 0 where a day has no INFO row or no partition at all."""
     days = reg_log.select(day_of_partition("reg_time").alias("d"), "log_level")
-    counts = days.groupBy("d").agg(F.count_if(is_info("log_level")).alias("regCnt"))
+    counts = count_rows(days, ["d"], is_info("log_level"), "regCnt")
     spine = (days.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
                  .where(F.col("lo").isNotNull())
                  .select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("d")))
-    return (spine.join(counts, "d", "left")
-                 .select(F.date_format("d", "yyyyMMdd").cast("bigint").alias("date"),
-                         F.coalesce("regCnt", F.lit(0)).cast("bigint").alias("regCnt")))
+    return (fill_empty_periods(counts, spine, "d", ["regCnt"])
+            .select(F.date_format("d", "yyyyMMdd").cast("bigint").alias("date"),
+                    F.col("regCnt").cast("bigint").alias("regCnt")))
 
 
 # ------------------------------------------------------------- active users
@@ -54,10 +54,12 @@ def active_users_per_day(login_log: DataFrame, day=None, key: str | None = None)
     a per-day count, so no day is gathered into one task.
     """
     df = scan_day(login_log, "login_date", day)
-    value = F.struct(*[F.col(c) for c in login_log.columns]) if key is None else F.col(key)
-    return (df.groupBy("login_date")
-              .agg(F.count_distinct(F.when(is_info("log_level"), value)).alias("dau"))
-              .select(day_number("login_date").alias("date"), "dau"))
+    if key is None:
+        counts = count_distinct_rows(df, ["login_date"], is_info("log_level"), "dau")
+    else:
+        counts = df.groupBy("login_date").agg(
+            F.count_distinct(F.when(is_info("log_level"), F.col(key))).alias("dau"))
+    return counts.select(day_number("login_date").alias("date"), "dau")
 
 
 # ------------------------------------------------------------ sales by client

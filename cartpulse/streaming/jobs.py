@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import day_key, utc_day
+from ..operators.aggregates import mean_by_host
 from ..operators.joins import MONEY, price_lookup, with_price
 from ..operators.parsing import (filter_successful_logins, filter_successful_registrations,
                                  parse_host_metrics, parse_login_log, parse_order_lines,
@@ -208,8 +209,9 @@ def host_metrics_stream(feed: DataFrame, every: str = "5 seconds", lateness: str
     once; the four outputs are split at the sink."""
     recs = dedup_stream(feed, lateness)
     parsed = parse_host_metrics(recs, keep=["timestamp"])
-    means = [F.avg(src).alias(out) for out, src in HOST_GAUGE_NAMES.items()]
-    agg = parsed.groupBy(F.window("timestamp", every).alias("w"), "hostname", "family").agg(*means)
+    named = parsed.select("timestamp", "hostname", "family",
+                          *[F.col(src).alias(out) for out, src in HOST_GAUGE_NAMES.items()])
+    agg = mean_by_host(named, list(HOST_GAUGE_NAMES), [F.window("timestamp", every).alias("w"), "family"])
     return agg.select(*_window_cols(), "hostname", "family", *HOST_GAUGE_NAMES)
 
 
