@@ -22,7 +22,6 @@ from ..sources.feeds import distinct_records
 from ..sources.tables import day_of_partition, read_table
 
 RECORD = ["partition", "offset", "timestamp"]
-SESSION_GAP = "30 minutes"
 SKETCH_RSD = 0.007  # see plans.orders.SKETCH_RSD
 
 
@@ -194,13 +193,28 @@ def login_streaks(login_log: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------ feed reports
-def sessions(app_feed: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Sessions of successful logins per user, split by ``gap`` of silence."""
-    ok = successful_login_records(app_feed)
-    agg = ok.groupBy("user_name", F.session_window("timestamp", gap).alias("s")).agg(
-        F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("logins"))
-    return agg.select("user_name", "session_start", "session_end", "logins")
+def sessions(app_feed: DataFrame, gap_minutes: int = 30, chunk_seconds: int = 3600) -> DataFrame:
+    """Sessions of successful logins per user, split by more than
+    ``gap_minutes`` of silence.
+
+    A very active account would put all its logins in one task, so sessions
+    are first built per (user, hour) in parallel with Spark's session windows;
+    a session then continues into the next hour's first session when the gap
+    between them is at most ``gap_minutes``.  That merge runs over per-hour
+    sessions, a few rows per user and hour.
+    """
+    ok = successful_login_records(app_feed).withColumn("chunk", floor_to("timestamp", chunk_seconds))
+    parts = ok.groupBy("user_name", "chunk", F.session_window("timestamp", f"{gap_minutes} minutes")).agg(
+        F.min("timestamp").alias("start"), F.max("timestamp").alias("end"), F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("user_name").orderBy("start")
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    starts_new = F.coalesce(F.col("start") > F.lag("end").over(order) + gap, F.lit(True))
+    numbered = parts.withColumn("new", starts_new.cast("int")).withColumn(
+        "sid", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    agg = numbered.groupBy("user_name", "sid").agg(
+        F.min("start").alias("session_start"), F.max("end").alias("session_end"),
+        F.sum("n").alias("logins"))
+    return agg.select("user_name", "session_start", "session_end", F.col("logins").cast("bigint"))
 
 
 def failure_rates(app_feed: DataFrame) -> DataFrame:

@@ -63,18 +63,23 @@ def purchase_strength(units: DataFrame, heads: DataFrame, reorder_weight: float
                  .agg((F.count(F.lit(1)) + reorder_weight * F.sum("reordered")).alias("strength")))
 
 
-def recommendations(units: DataFrame, heads: DataFrame, n: int = 10, candidates: int = 20,
+def recommendations(units: DataFrame, heads: DataFrame, n: int = 10,
                     personal: float = 0.05) -> DataFrame:
     """(user_name, rank, product_id, score): ``n`` products per buyer.
 
     A product's score blends its basket share over all orders with the
     buyer's own share of purchases (units plus reorders):
-    ``(1 - personal) * popularity + personal * own``.  Candidates are the
-    buyer's past products and the ``candidates`` most popular products; the
-    popular list is a scalar subquery of fixed length exploded next to each
-    buyer, so no join multiplies buyers by products.  On held-out orders of
-    the landed data, basket share predicts best and a small personal weight
-    only reorders close calls; a latent-factor model did worse there.
+    ``(1 - personal) * popularity + personal * own``.  A product the buyer
+    never bought scores by popularity alone, so the best ``n`` of those are
+    the first ``n`` unowned products in popularity order, all within the
+    ``n + owned`` most popular.  Candidates are therefore the buyer's own
+    products and that many popular ones: the ranking is exact, and a buyer's
+    candidates grow only with their own history.  The popularity order is a
+    scalar subquery (at most ``n`` + the largest history, bounded by the
+    catalog) sliced per buyer, so no join multiplies buyers by products.
+    On held-out orders of the landed data, basket share predicts best and a
+    small personal weight only reorders close calls; a latent-factor model
+    did worse there.
     """
     strength = purchase_strength(units, heads)
     totals = strength.groupBy("user_name").agg(F.sum("strength").alias("total"))
@@ -83,10 +88,12 @@ def recommendations(units: DataFrame, heads: DataFrame, n: int = 10, candidates:
     baskets = basket_items(units)
     orders = baskets.select(F.count_distinct("order_id")).scalar()
     popularity = baskets.groupBy("product_id").agg((F.count(F.lit(1)) / orders).alias("popularity"))
-    top = (popularity.orderBy(F.col("popularity").desc(), "product_id").limit(candidates)
-                     .select(F.collect_list("product_id")).scalar())
-    popular = (own.select("user_name").distinct()
-                  .select("user_name", F.explode(top).alias("product_id"), F.lit(0.0).alias("own")))
+    owned = own.groupBy("user_name").agg(F.count(F.lit(1)).alias("owned"))
+    depth = n + (owned.agg(F.max("owned")).first()[0] or 0)
+    order = (popularity.orderBy(F.col("popularity").desc(), "product_id").limit(depth)
+                       .select(F.collect_list("product_id")).scalar())
+    popular = owned.select("user_name", F.explode(F.slice(order, 1, F.col("owned") + n)).alias("product_id"),
+                           F.lit(0.0).alias("own"))
     cand = own.unionByName(popular).groupBy("user_name", "product_id").agg(F.max("own").alias("own"))
     scored = cand.join(popularity, "product_id", "left").na.fill(0.0, ["popularity"]).withColumn(
         "score", (1 - personal) * F.col("popularity") + personal * F.col("own"))

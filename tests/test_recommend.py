@@ -40,3 +40,38 @@ def test_recommendations_beat_nothing_and_match_popularity(spark, sf001):
     assert users > 100
     assert hits / users >= pop_hits / users - 0.01
     assert hits / users > 0.2
+
+
+def test_recommendations_equal_scoring_every_product(spark):
+    # made-up orders: buyer "b1" owns most of the popular products
+    units, heads = [], []
+    popular = [f"p{i:02d}" for i in range(30)]
+    for i in range(60):
+        order = f"o{i}"
+        user = "b1" if i < 25 else f"u{i % 7}"
+        heads.append((order, user, None, None, "20240101"))
+        basket = popular[: 1 + (i * 7) % 30] if user != "b1" else popular[i % 25: i % 25 + 2]
+        units += [(order, p, k + 1, 0, "20240101") for k, p in enumerate(basket)]
+    u = spark.createDataFrame(units, "order_id string, product_id string, add_to_cart_order int, "
+                                     "reordered int, order_date string")
+    h = spark.createDataFrame(heads, "order_id string, user_name string, client string, "
+                                     "order_ts timestamp, order_date string")
+    got = {}
+    for r in recommendations(u, h, n=5).collect():
+        got.setdefault(r.user_name, []).append((r.rank, r.product_id))
+    # brute force over every product
+    n_orders = len(heads)
+    baskets = {}
+    for order, product, *_ in units:
+        baskets.setdefault(product, set()).add(order)
+    pop = {p: len(o) / n_orders for p, o in baskets.items()}
+    buyer = {o: usr for o, usr, *_ in heads}
+    strength = {}
+    for order, product, *_ in units:
+        key = (buyer[order], product)
+        strength[key] = strength.get(key, 0) + 1
+    for user in {usr for usr, _ in strength}:
+        total = sum(v for (usr, _), v in strength.items() if usr == user)
+        scores = {p: 0.95 * pop[p] + 0.05 * strength.get((user, p), 0) / total for p in pop}
+        want = sorted(scores, key=lambda p: (-scores[p], p))[:5]
+        assert [p for _, p in sorted(got[user])] == want, user
