@@ -171,8 +171,9 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_hitters(read_table(spark, data_dir, "order_feed"))
 
 
-def feed_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All three feeds as one de-duplicated record table with a day column."""
+def feed_intake_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three feeds as one de-duplicated record table with a day column,
+    read in one batch (for reloading history; the live intake is a stream)."""
     return intake(all_records(spark, data_dir))
 
 
@@ -212,7 +213,7 @@ _ALL = """
 a AS (SELECT * FROM order_feed UNION ALL SELECT * FROM app_feed UNION ALL SELECT * FROM host_feed)
 """
 
-FEED_INTAKE_SQL = "WITH " + _ALL + """
+FEED_INTAKE_BACKFILL_SQL = "WITH " + _ALL + """
 SELECT DISTINCT key, value, topic, partition, "offset", timestamp,
        CAST(timezone('UTC', timestamp) AS DATE) AS day FROM a
 """

@@ -257,7 +257,48 @@ def read_host_fanout(spark: SparkSession, store: ReportStore) -> DataFrame:
     return out
 
 
+# ------------------------------------------------------------------ intake
+INTAKE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
+
+
+def intake_stream(feeds: list[DataFrame], lateness: str = LATENESS) -> DataFrame:
+    """All feeds as one record stream, redeliveries dropped, with the UTC day."""
+    union = feeds[0].select(*INTAKE_COLUMNS)
+    for f in feeds[1:]:
+        union = union.unionByName(f.select(*INTAKE_COLUMNS))
+    return dedup_stream(union, lateness).withColumn("day", utc_day("timestamp"))
+
+
+def run_intake(spark: SparkSession, job: StreamJob, feeds: list[DataFrame], trigger: str | None = None):
+    """Land records partitioned by topic and day.  Each micro-batch writes its
+    own ``batch=`` partitions, so a retried batch replaces exactly them and a
+    resumed or repeated run leaves the same table."""
+    path = job.store.path("intake")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch", F.lit(int(batch_id)).cast("bigint"))
+              .repartition("topic", "day")
+              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("topic", "day", "batch").parquet(path))
+    return job.start(intake_stream(feeds), sink, trigger, output_mode="append")
+
+
+def read_intake(spark: SparkSession, store: ReportStore) -> DataFrame:
+    df = spark.read.parquet(store.path("intake"))
+    return df.select("key", "value", "topic", "partition", "offset", "timestamp",
+                     F.col("day").cast("date").alias("day"))
+
+
 # ------------------------------------------------------------------- jobs
+def feed_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the three feeds as one de-duplicated record table partitioned by
+    topic and day, resuming from the last committed offsets."""
+    job = StreamJob(spark, "feed_intake", data_dir)
+    feeds = [stream_feed(spark, feed_files(data_dir, f)) for f in ("order_feed", "app_feed", "host_feed")]
+    run_intake(spark, job, feeds).awaitTermination()
+    return read_intake(spark, job.store)
+
+
 def _feed_job(spark: SparkSession, data_dir: str, name: str, feed: str):
     job = StreamJob(spark, name, data_dir)
     return job, stream_feed(spark, feed_files(data_dir, feed))
@@ -356,6 +397,12 @@ def _duck_window(seconds: int, end: bool = False) -> str:
     return f"to_timestamp((floor(epoch_us(timestamp) / {seconds * 1_000_000}) * {seconds}{shift})::DOUBLE)"
 
 
+FEED_INTAKE_SQL = """
+WITH a AS (SELECT * FROM order_feed UNION ALL SELECT * FROM app_feed UNION ALL SELECT * FROM host_feed)
+SELECT DISTINCT key, value, topic, partition, "offset", timestamp,
+       CAST(timezone('UTC', timestamp) AS DATE) AS day FROM a
+"""
+
 LIVE_REGISTRATIONS_SQL = f"""
 WITH r AS (SELECT DISTINCT partition, "offset", timestamp, {_TOKENS} AS t FROM app_feed WHERE topic = 'user_register')
 SELECT {_duck_window(10)} AS window_start, {_duck_window(10, True)} AS window_end,

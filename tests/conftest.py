@@ -1,9 +1,10 @@
 import os
 import tempfile
+import uuid
 
 import pytest
 
-from cartpulse.session import build_session
+from cartpulse.session import RUN_TAG, build_session
 
 
 def data_root() -> str:
@@ -16,6 +17,7 @@ def spark():
     session = build_session("local[*]", "cartpulse-tests", conf)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cartpulse-state-"))
+    session.conf.set(RUN_TAG, uuid.uuid4().hex)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

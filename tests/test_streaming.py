@@ -67,3 +67,17 @@ def test_stream_equals_batch_across_restart(spark, sf001, tmp_path, case):
         if upto == PARTS:
             for read, sql in checks:
                 assert_same(read(spark, job.store), con, sql)
+
+
+def test_intake_lands_each_record_once_across_restart(spark, sf001, tmp_path):
+    job = StreamJob(spark, "intake", str(tmp_path), checkpoint=str(tmp_path / "ckpt"),
+                    store_dir=str(tmp_path / "store"))
+    names = ["order_feed", "app_feed", "host_feed"]
+    for upto in (PARTS // 2, PARTS, PARTS):
+        folders = [_stage(sf001, str(tmp_path / "in"), n, upto) for n in names]
+        feeds = [stream_feed(spark, f, max_files_per_trigger=1) for f in folders]
+        J.run_intake(spark, job, feeds).awaitTermination()
+    con = duck(sf001)
+    for name, folder in zip(names, folders):
+        con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{folder}/*.parquet')")
+    assert_same(J.read_intake(spark, job.store), con, J.FEED_INTAKE_SQL)
