@@ -15,6 +15,7 @@ from ..functions.text import comma_fields, log_tokens
 from ..functions.time import floor_to, seconds_between, utc_day
 from ..operators.parsing import host_line, parse_order_lines
 from ..sources.feeds import distinct_records, spread
+from ..session import scoped_dir
 from ..sources.tables import read_table
 from .logins import DUCK_TOKENS
 
@@ -177,9 +178,12 @@ def feed_intake_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake(all_records(spark, data_dir))
 
 
-def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed records their jobs cannot read, with the reason."""
-    return quarantine(all_records(spark, data_dir))
+def feed_quarantine(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Write feed records their jobs cannot read, with the reason, to the
+    quarantine table (partitioned by topic and day) and return it."""
+    root = table_dir or scoped_dir(spark, "tables", "feed_quarantine", data_dir)
+    write_quarantine(all_records(spark, data_dir), root)
+    return spark.read.parquet(root).select("topic", "partition", "offset", "timestamp", "reason", "value")
 
 
 def feed_redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from ..functions.shop import platform_of
 from ..functions.time import utc_day
 from ..operators.joins import MONEY, broadcast_if_small, price_lookup, with_price
 from ..operators.ranking import top_k
+from ..session import scoped_dir
+from ..sources.store import path_exists
 from ..sources.tables import day_of_partition, read_table
 
 # Relative standard deviation asked of the distinct-count sketch (2^15
@@ -250,6 +252,26 @@ def price_history(prices: DataFrame) -> DataFrame:
                   .withColumn("is_current", F.col("valid_to").isNull()))
 
 
+def merge_into_history_table(spark: SparkSession, new_rows: DataFrame, table_dir: str) -> DataFrame:
+    """Merge price rows into the history table and return the new version.
+
+    Every merge writes a new ``version=`` snapshot next to the old ones, so a
+    reader of the previous version is never disturbed and a failed merge
+    leaves the table as it was.  Merging the same rows again writes an
+    identical snapshot.
+    """
+    previous = None
+    version = 0
+    if path_exists(spark, table_dir):
+        versions = spark.read.parquet(table_dir)
+        version = versions.agg(F.max("version")).first()[0] or 0
+        previous = versions.where(F.col("version") == version).drop("version")
+    merged = merge_price_history(previous, new_rows)
+    target = f"{table_dir}/version={version + 1}"
+    merged.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def merge_price_history(history: DataFrame | None, new_rows: DataFrame) -> DataFrame:
     """Merge new price rows into a history: rows already present are kept once,
     intervals are recomputed so the previous current row is closed.  Merging
@@ -320,9 +342,14 @@ def order_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                            _t(spark, data_dir, "product_prices"))
 
 
-def order_lines_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct order lines with a product (the clean table's rows)."""
-    return clean_lines(_t(spark, data_dir, "order_units"))[0]
+def order_lines_clean(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Write the cleaned order-line table (and the quarantine of lines
+    without a product), partitioned by day, and return the clean table."""
+    root = table_dir or scoped_dir(spark, "tables", "order_lines", data_dir)
+    write_clean_lines(_t(spark, data_dir, "order_units"), f"{root}/clean", f"{root}/quarantine")
+    clean = spark.read.parquet(f"{root}/clean")
+    return clean.select("order_id", "product_id", "add_to_cart_order", "reordered",
+                        F.col("day").cast("date").alias("day"))
 
 
 def late_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,9 +368,11 @@ def latest_product_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_prices(_t(spark, data_dir, "product_prices"))
 
 
-def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price list as validity intervals per product."""
-    return merge_price_history(None, _t(spark, data_dir, "product_prices"))
+def product_price_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the price list into the price history table and return it as
+    validity intervals per product."""
+    root = table_dir or scoped_dir(spark, "tables", "price_history", data_dir)
+    return merge_into_history_table(spark, _t(spark, data_dir, "product_prices"), root)
 
 
 # ------------------------------------------------------------ reference SQL
