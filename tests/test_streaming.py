@@ -81,3 +81,16 @@ def test_intake_lands_each_record_once_across_restart(spark, sf001, tmp_path):
     for name, folder in zip(names, folders):
         con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{folder}/*.parquet')")
     assert_same(J.read_intake(spark, job.store), con, J.FEED_INTAKE_SQL)
+
+
+def test_processing_time_trigger(spark, sf001, tmp_path):
+    job = StreamJob(spark, "reg_timer", str(tmp_path), checkpoint=str(tmp_path / "ckpt"),
+                    store_dir=str(tmp_path / "store"))
+    folder = _stage(sf001, str(tmp_path / "in"), "app_feed", PARTS)
+    query = J.run_registrations(spark, job, stream_feed(spark, folder), trigger="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    con = _duck_over(sf001, folder, "app_feed")
+    assert_same(J.read_registrations(spark, job.store), con, J.LIVE_REGISTRATIONS_SQL)
