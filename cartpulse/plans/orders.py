@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.shop import platform_of
 from ..functions.time import utc_day
-from ..operators.joins import MONEY, broadcast_if_small, price_lookup, with_price
+from ..operators.joins import MONEY, broadcast_if_small, lines_with_client, price_lookup, with_price
 from ..operators.ranking import top_k
 from ..session import scoped_dir
 from ..sources.store import path_exists
@@ -45,8 +45,7 @@ def order_money(units: DataFrame, prices: DataFrame) -> DataFrame:
 def priced_lines(units: DataFrame, heads: DataFrame, prices: DataFrame) -> DataFrame:
     """Every line paired with every header row of its order and day, then with
     every matching price row (NULL price when none matches)."""
-    h = heads.select("order_id", "order_date", "client")
-    pairs = units.join(h, ["order_id", "order_date"], "inner")
+    pairs = lines_with_client(units, heads)
     p = prices.select(F.col("productid"), F.col("price"))
     p = broadcast_if_small(p, rows=prices.count())
     joined = pairs.join(p, pairs["product_id"] == p["productid"], "left")

@@ -24,6 +24,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def scan_dimension(spark: SparkSession, data_dir: str, name: str = "product_prices",
+                   columns: list[str] | None = None) -> DataFrame:
+    """Read a whole dimension table (the price list), optionally only some
+    columns.  Long-running stream jobs read it once at start."""
+    df = read_table(spark, data_dir, name)
+    return df.select(*columns) if columns else df
+
+
 def day_string(day: dt.date | str) -> str:
     """A day as the yyyyMMdd partition string."""
     if isinstance(day, str):
