@@ -144,7 +144,28 @@ def report_gaps(host_feed: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFra
     return gaps.where(F.col("gap_seconds") > gap_seconds)
 
 
+def rejections(host_feed: DataFrame) -> DataFrame:
+    """Per host, UTC day and reason: rejected host metric records, and their
+    share of the host's records that day (NULL host keys form one host).  The
+    day total is a window over at most three reason rows per host and day."""
+    lines = host_metric_values(host_feed, keep=RECORD)
+    recs = distinct_records(lines.select(*RECORD, "hostname", "reason"), ["partition", "offset"])
+    per_reason = recs.groupBy("hostname", utc_day("timestamp").alias("day"), "reason").agg(
+        F.count(F.lit(1)).alias("records"))
+    total = F.sum("records").over(Window.partitionBy("hostname", "day"))
+    return (per_reason.withColumn("total", total)
+                      .where(F.col("reason").isNotNull())
+                      .select("hostname", "day", "reason", F.col("records").alias("rejected"),
+                              (F.col("records") / F.col("total")).alias("share")))
+
+
 # ------------------------------------------------------------------- jobs
+def host_daily_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected host metric lines per host, day and reason, to find agents
+    that send lines of an unknown shape or with unreadable numbers."""
+    return rejections(read_table(spark, data_dir, "host_feed"))
+
+
 # Training and scoring split of the anomaly job over the landed sample.
 ANOMALY_SPLIT = dt.datetime(2026, 10, 26, tzinfo=dt.timezone.utc)
 
@@ -265,6 +286,18 @@ SELECT hostname, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) /
 FROM s WHERE gap_end IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 600000000
 """
 
+HOST_DAILY_REJECTIONS_SQL = "WITH " + DUCK_HOST_LINES + """,
+rs AS (SELECT key AS hostname, CAST(timezone('UTC', timestamp) AS DATE) AS day,
+              CASE WHEN family IS NULL THEN 'token_count'
+                   WHEN NOT coalesce((family = 'cpu' AND isfinite(c)) OR (family IN ('memory', 'disk', 'network')
+                        AND isfinite(g1) AND isfinite(g2) AND isfinite(g3)), false) THEN 'not_number' END AS reason
+       FROM v),
+t AS (SELECT hostname, day, count(*) AS total FROM rs GROUP BY 1, 2)
+SELECT rs.hostname, rs.day, reason, CAST(count(*) AS BIGINT) AS rejected, count(*) / any_value(t.total) AS share
+FROM rs JOIN t ON t.hostname IS NOT DISTINCT FROM rs.hostname AND t.day = rs.day
+WHERE reason IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 HOST_CPU_ANOMALIES_SQL = "WITH " + DUCK_HOST_LINES + """,
 cpu AS (SELECT key AS hostname, timestamp, c FROM ok WHERE family = 'cpu' AND key IS NOT NULL),
 b AS (SELECT hostname, CAST(hour(timezone('UTC', timestamp)) AS INTEGER) AS hour, avg(c) AS m,

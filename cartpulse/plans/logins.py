@@ -270,7 +270,31 @@ def active_users_series(app_feed: DataFrame, every_seconds: int = 10) -> DataFra
                          F.sum("new_users").over(run).cast("bigint").alias("dau"))
 
 
+def funnel_by_platform(login_log: DataFrame, heads: DataFrame) -> DataFrame:
+    """Per UTC day and reporting platform: users with a successful login from
+    that platform, buyers with an order from it, buyers who also logged in
+    from it that day, and orders."""
+    logged = (successful_log_logins(login_log)
+              .select(utc_day("login_ts").alias("day"), platform_of("client").alias("platform"), "user_name")
+              .distinct().withColumn("logged_in", F.lit(True)))
+    bought = (heads.where(F.col("user_name").isNotNull())
+                   .select(utc_day("order_ts").alias("day"), platform_of("client").alias("platform"),
+                           "user_name", "order_id"))
+    buyers = bought.groupBy("day", "platform", "user_name").agg(F.count_distinct("order_id").alias("orders"))
+    both = logged.join(buyers, ["day", "platform", "user_name"], "full")
+    return both.groupBy("day", "platform").agg(
+        F.count_if(F.col("logged_in").isNotNull()).alias("login_users"),
+        F.count_if(F.col("orders").isNotNull()).alias("buyers"),
+        F.count_if(F.col("logged_in").isNotNull() & F.col("orders").isNotNull()).alias("logged_in_buyers"),
+        F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders"))
+
+
 # ------------------------------------------------------------------ jobs
+def order_funnel_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily login-to-order funnel per reporting platform."""
+    return funnel_by_platform(_t(spark, data_dir, "login_log"), _t(spark, data_dir, "order_heads"))
+
+
 def _t(spark, data_dir, name):
     return read_table(spark, data_dir, name)
 
@@ -456,6 +480,23 @@ SELECT s.day,
 FROM span s
 """
 
+ORDER_FUNNEL_BY_CLIENT_SQL = "WITH " + _LOG_OK + """,
+l AS (SELECT DISTINCT CAST(timezone('UTC', login_ts) AS DATE) AS day,
+             CASE WHEN client = 'pc' THEN 'pc' WHEN client = 'iOS' THEN 'iOS' ELSE 'android' END AS platform,
+             user_name FROM ok),
+b AS (SELECT CAST(timezone('UTC', order_ts) AS DATE) AS day,
+             CASE WHEN client = 'pc' THEN 'pc' WHEN client = 'iOS' THEN 'iOS' ELSE 'android' END AS platform,
+             user_name, count(DISTINCT order_id) AS orders
+      FROM order_heads WHERE user_name IS NOT NULL GROUP BY 1, 2, 3),
+j AS (SELECT coalesce(l.day, b.day) AS day, coalesce(l.platform, b.platform) AS platform,
+             l.user_name AS lu, b.user_name AS bu, b.orders
+      FROM l FULL JOIN b ON l.day = b.day AND l.platform = b.platform AND l.user_name = b.user_name)
+SELECT day, platform, CAST(count(lu) AS BIGINT) AS login_users, CAST(count(bu) AS BIGINT) AS buyers,
+       CAST(count(*) FILTER (WHERE lu IS NOT NULL AND bu IS NOT NULL) AS BIGINT) AS logged_in_buyers,
+       CAST(coalesce(sum(orders), 0) AS BIGINT) AS orders
+FROM j GROUP BY 1, 2
+"""
+
 _COHORT = """
 c AS (SELECT user_name, min(reg_ts) AS r FROM reg_log
       WHERE user_name IS NOT NULL AND upper(log_level) <> 'ERROR' GROUP BY 1),
