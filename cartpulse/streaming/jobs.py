@@ -382,14 +382,14 @@ def host_metrics_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ reference SQL
-def _duck_reference():
+def _duck_parts():
     from ..plans.feed_audits import DUCK_FIELDS
     from ..plans.hosts import DUCK_HOST_LINES
     from ..plans.logins import DUCK_TOKENS
     return DUCK_FIELDS, DUCK_HOST_LINES, DUCK_TOKENS
 
 
-_FIELDS, _HOST, _TOKENS = _duck_reference()
+_FIELDS, _HOST, _TOKENS = _duck_parts()
 
 
 def _duck_window(seconds: int, end: bool = False) -> str:
