@@ -24,9 +24,13 @@ class StreamJob:
     """Folders of one job over one input: checkpoint and report store."""
 
     def __init__(self, spark: SparkSession, name: str, source: str,
-                 checkpoint: str | None = None, store_dir: str | None = None):
+                 checkpoint: str | None = None, store_dir: str | None = None,
+                 state_partitions: int | None = None):
         self.spark = spark
         self.name = name
+        # Partitions of the query's state, fixed in the checkpoint on first
+        # start; one per core of the cluster unless given.
+        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
         self.checkpoint = checkpoint or scoped_dir(spark, "checkpoints", name, source, STATE_VERSION)
         self.store = ReportStore(store_dir or scoped_dir(spark, "store", name, source, STATE_VERSION))
 
@@ -39,7 +43,14 @@ class StreamJob:
                     .queryName(f"{self.name}-{abs(hash(self.checkpoint)) % 10**8}")
                     .foreachBatch(sink))
         writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-        return writer.start()
+        # The query copies the session's settings when it starts, so the state
+        # partition count is set only around the start.
+        previous = self.spark.conf.get("spark.sql.shuffle.partitions")
+        self.spark.conf.set("spark.sql.shuffle.partitions", str(self.state_partitions))
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set("spark.sql.shuffle.partitions", previous)
 
     def run_available(self, df: DataFrame, sink: Callable[[DataFrame, int], None],
                       output_mode: str = "update") -> None:
