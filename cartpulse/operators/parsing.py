@@ -44,9 +44,6 @@ def _bind(value: Column, body) -> Column:
 
 
 # ---------------------------------------------------------------- order feed
-def order_fields(df: DataFrame) -> DataFrame:
-    """Add ``fields``: the value split at ',' with trailing empty fields dropped."""
-    return df.withColumn("fields", comma_fields("value"))
 
 
 def parse_order_lines(df: DataFrame, min_fields: int = 3,
@@ -67,8 +64,6 @@ def parse_order_lines(df: DataFrame, min_fields: int = 3,
 
 
 # ---------------------------------------------------------- application logs
-def with_log_tokens(df: DataFrame) -> DataFrame:
-    return df.withColumn("tokens", log_tokens("value"))
 
 
 def log_fields(df: DataFrame, keep: list[str] | None = None) -> DataFrame:

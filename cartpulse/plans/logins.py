@@ -60,9 +60,6 @@ def login_users_flagged(app_feed: DataFrame) -> DataFrame:
     return parsed.select("timestamp", "user_name", ok.alias("ok"))
 
 
-def accepted_login_users(app_feed: DataFrame) -> DataFrame:
-    """(timestamp, user_name) of successful login lines."""
-    return login_users_flagged(app_feed).where("ok").select("timestamp", "user_name")
 
 
 def tokens_of_lines(app_feed: DataFrame) -> DataFrame:

@@ -39,13 +39,6 @@ def build_session(master: str | None = None, app_name: str = "cartpulse",
     return builder.getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Render and parse timestamps in UTC.
-
-    Day and hour keys are derived from epoch microseconds and do not depend on
-    this, but timestamp literals in filters and any string rendering do.
-    """
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def state_root(spark: SparkSession) -> str:
