@@ -52,23 +52,25 @@ def daily_health(host_feed: DataFrame) -> DataFrame:
         F.avg("tps").alias("tps_mean"), F.avg("rxkb").alias("rxkb_mean"), F.avg("txkb").alias("txkb_mean"))
 
 
-def nearest_rank(value: str, rank: F.Column, count: F.Column, percent: int) -> F.Column:
-    """The value at rank ceil(percent/100 * count), in exact integer arithmetic."""
-    k = F.floor((count * percent + 99) / 100)
-    return F.max(F.when(rank == k, F.col(value)))
-
-
-def cpu_percentiles(host_feed: DataFrame) -> DataFrame:
-    """Exact hourly median and 95th percentile (nearest rank) per host."""
+def cpu_percentiles(host_feed: DataFrame, percents: tuple[int, ...] = (50, 95)) -> DataFrame:
+    """Exact hourly median and 95th percentile (nearest rank) per host.
+
+    Values are first counted per (host, hour, value), which Spark combines
+    map-side, so a group holds one row per distinct value (a CPU percentage
+    has at most about ten thousand) however many lines a host sends.  The
+    p-th percentile is the smallest value whose cumulative count reaches
+    ceil(p/100 * samples), in exact integer arithmetic.
+    """
     v = cpu_values(host_feed).withColumn("hour_start", utc_hour("timestamp"))
+    counts = v.groupBy("hostname", "hour_start", "cpu").agg(F.count(F.lit(1)).alias("c"))
     grp = Window.partitionBy("hostname", "hour_start")
-    ranked = v.select("hostname", "hour_start", "cpu",
-                      F.row_number().over(grp.orderBy("cpu")).alias("r"),
-                      F.count(F.lit(1)).over(grp).alias("n"))
-    return ranked.groupBy("hostname", "hour_start").agg(
+    cum = counts.select("hostname", "hour_start", "cpu",
+                        F.sum("c").over(grp.orderBy("cpu").rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
+                        F.sum("c").over(grp).alias("n"))
+    ranks = {p: F.floor((F.col("n") * p + 99) / 100) for p in percents}
+    return cum.groupBy("hostname", "hour_start").agg(
         F.max("n").alias("samples"),
-        nearest_rank("cpu", F.col("r"), F.col("n"), 50).alias("p50"),
-        nearest_rank("cpu", F.col("r"), F.col("n"), 95).alias("p95"),
+        *[F.min(F.when(F.col("cum") >= ranks[p], F.col("cpu"))).alias(f"p{p}") for p in percents],
         F.max("cpu").alias("max_cpu"))
 
 
