@@ -9,6 +9,9 @@ days.  Pair and itemset counting never emits every pair of every basket:
   so every pair that can rank is counted, exactly.
 * ``frequent_itemsets`` uses Spark ML's parallel FP-Growth, which grows
   itemsets from conditional trees partitioned by item.
+
+Inputs read several times are checkpointed to the shared checkpoint folder:
+computed once, and kept through the loss of an executor.
 """
 
 from __future__ import annotations
@@ -37,7 +40,7 @@ def pair_supports(items: DataFrame) -> DataFrame:
 
 def top_pairs(units: DataFrame, n: int = 100, seed_items: int = SEED_ITEMS) -> DataFrame:
     """The ``n`` pairs with the largest support, ties by product ids, with lift."""
-    items = basket_items(units).persist()
+    items = basket_items(units).checkpoint()
     support = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     total = items.select(F.count_distinct("order_id")).scalar()
     seeds = support.orderBy(F.col("orders").desc(), F.col("product_id")).limit(seed_items)
@@ -58,7 +61,7 @@ def top_pairs(units: DataFrame, n: int = 100, seed_items: int = SEED_ITEMS) -> D
 def frequent_itemsets_of(units: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Every itemset held by at least ``min_share`` of the non-empty baskets."""
     baskets = basket_items(units).groupBy("order_id").agg(F.collect_list("product_id").alias("items"))
-    baskets = baskets.persist()
+    baskets = baskets.checkpoint()
     n = baskets.count()
     min_count = -(-round(min_share * 1_000_000) * n // 1_000_000)  # ceil(min_share * n), exactly
     if n == 0:

@@ -32,7 +32,7 @@ def product_clusters(units: DataFrame, k: int = 8, min_share: float = 0.002, min
     least ``min_pair`` times; an edge weighs the pair's Jaccard similarity
     of baskets.  Power iteration clustering splits the graph into ``k``.
     """
-    items = basket_items(units).persist()
+    items = basket_items(units).checkpoint()
     n = items.select("order_id").distinct().count()
     support = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     floor = max(min_pair, int(min_share * n))
