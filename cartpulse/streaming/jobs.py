@@ -39,6 +39,18 @@ HOST_GAUGE_NAMES = {"cpuPercent": "cpu_percent", "freeMemory": "free_memory", "u
 HOST_FAMILY_OUT = {"cpu": "cpu", "memory": "memory", "disk": "diskio", "network": "netio"}
 
 
+def local_day_window(ts: str, utc_offset_hours: int = 0):
+    """One-day windows starting at local midnight of a fixed UTC offset, and
+    the local day of such a window's start as a yyyyMMdd number.  The window
+    stays on the watermarked column, so closed days are evicted."""
+    start = f"{(-utc_offset_hours) % 24} hours"
+    return F.window(ts, "1 day", startTime=start)
+
+
+def local_day_key(window_start: F.Column, utc_offset_hours: int = 0) -> F.Column:
+    return day_key(utc_day(window_start + F.expr(f"INTERVAL {utc_offset_hours} HOURS")))
+
+
 def _window_cols(name: str = "w") -> list:
     return [F.col(f"{name}.start").alias("window_start"), F.col(f"{name}.end").alias("window_end")]
 
@@ -68,8 +80,9 @@ def read_registrations(spark: SparkSession, store: ReportStore) -> DataFrame:
 
 
 # ------------------------------------------------------------ active users
-def active_users_stream(feed: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Distinct successful-login users per UTC day, updated as users appear.
+def active_users_stream(feed: DataFrame, lateness: str = LATENESS, utc_offset_hours: int = 0) -> DataFrame:
+    """Distinct successful-login users per day (UTC unless an offset is
+    given), updated as users appear.
 
     The (day, user) de-duplication is the only state that grows with users;
     it is keyed by the day window so that closed days are evicted.  Redelivered
@@ -77,16 +90,17 @@ def active_users_stream(feed: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """
     logins = parse_login_log(feed.where(F.col("topic") == "user_login"), keep=["timestamp"])
     ok = filter_successful_logins(logins).withWatermark("timestamp", lateness)
-    days = ok.select(F.window("timestamp", "1 day").alias("d"), "user_name")
+    days = ok.select(local_day_window("timestamp", utc_offset_hours).alias("d"), "user_name")
     firsts = days.dropDuplicates(["d", "user_name"])
     agg = firsts.groupBy("d").agg(F.count(F.lit(1)).alias("dau"))
-    return agg.select(F.col("d.start").alias("day_start"), "dau")
+    return agg.select(local_day_key(F.col("d.start"), utc_offset_hours).alias("day"), "dau")
 
 
-def run_active_users(spark: SparkSession, job: StreamJob, feed: DataFrame, trigger: str | None = None):
+def run_active_users(spark: SparkSession, job: StreamJob, feed: DataFrame, trigger: str | None = None,
+                     utc_offset_hours: int = 0):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        job.store.write_batch(_with_day(batch, "day_start").select("day", "dau"), "today_dau", batch_id)
-    return job.start(active_users_stream(feed), sink, trigger)
+        job.store.write_batch(batch.select("day", "dau"), "today_dau", batch_id)
+    return job.start(active_users_stream(feed, utc_offset_hours=utc_offset_hours), sink, trigger)
 
 
 def read_active_users(spark: SparkSession, store: ReportStore) -> DataFrame:
@@ -145,13 +159,15 @@ def read_running_revenue(spark: SparkSession, store: ReportStore) -> DataFrame:
 
 
 # ------------------------------------------------------------- best sellers
-def product_counts_stream(feed: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Running units per product and UTC day; each record once."""
+def product_counts_stream(feed: DataFrame, lateness: str = LATENESS, utc_offset_hours: int = 0) -> DataFrame:
+    """Running units per product and day (UTC unless an offset is given);
+    each record once."""
     recs = dedup_stream(feed, lateness)
     lines = parse_order_lines(recs, 2, keep=["timestamp"])
-    agg = lines.groupBy(F.window("timestamp", "1 day").alias("d"), "product_id").agg(
+    agg = lines.groupBy(local_day_window("timestamp", utc_offset_hours).alias("d"), "product_id").agg(
         F.count(F.lit(1)).alias("sells"))
-    return agg.select(F.col("d.start").alias("day_start"), F.col("product_id").alias("productid"), "sells")
+    return agg.select(local_day_key(F.col("d.start"), utc_offset_hours).alias("day"),
+                      F.col("product_id").alias("productid"), "sells")
 
 
 def next_leaders(previous: DataFrame, updates: DataFrame, n: int = 3) -> DataFrame:
@@ -168,11 +184,11 @@ def next_leaders(previous: DataFrame, updates: DataFrame, n: int = 3) -> DataFra
 
 
 def run_product_counts(spark: SparkSession, job: StreamJob, feed: DataFrame, trigger: str | None = None,
-                       n: int = 3):
+                       n: int = 3, utc_offset_hours: int = 0):
     """Write per-product running counts and, after every trigger, the running
     top ``n`` per day computed from the previous leaders and this update."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = _with_day(batch, "day_start").select("day", "productid", "sells").persist()
+        batch = batch.select("day", "productid", "sells").persist()
         try:
             job.store.write_batch(batch, "today_product_sells", batch_id)
             days = batch.select("day").distinct()
@@ -186,7 +202,7 @@ def run_product_counts(spark: SparkSession, job: StreamJob, feed: DataFrame, tri
             job.store.write_batch(next_leaders(prev, batch, n), "today_topn_ranked", batch_id)
         finally:
             batch.unpersist()
-    return job.start(product_counts_stream(feed), sink, trigger)
+    return job.start(product_counts_stream(feed, utc_offset_hours=utc_offset_hours), sink, trigger)
 
 
 def read_product_sales(spark: SparkSession, store: ReportStore) -> DataFrame:

@@ -94,3 +94,20 @@ def test_processing_time_trigger(spark, sf001, tmp_path):
         query.stop()
     con = _duck_over(sf001, folder, "app_feed")
     assert_same(J.read_registrations(spark, job.store), con, J.LIVE_REGISTRATIONS_SQL)
+
+
+def test_day_starts_at_local_midnight_with_an_offset(spark, tmp_path):
+    import datetime as dt
+    # made-up login lines: one user late on Jan 1 UTC, which is Jan 2 at UTC+8
+    line = "2024-01-01 00:00:07,179 - app.py[line:42] INFO action:login result:ok user:{u} end"
+    rows = [(None, line.format(u=u), "user_login", 0, i, ts) for i, (u, ts) in enumerate([
+        ("a", dt.datetime(2024, 1, 1, 10, 0)), ("b", dt.datetime(2024, 1, 1, 23, 30)),
+        ("a", dt.datetime(2024, 1, 2, 1, 0))])]
+    folder = tmp_path / "feed"
+    spark.createDataFrame(rows, "key string, value string, topic string, partition int, offset bigint, "
+                                "timestamp timestamp").write.parquet(str(folder))
+    for offset, want in ((0, {20240101: 2, 20240102: 1}), (8, {20240101: 1, 20240102: 2})):
+        job = StreamJob(spark, f"tz{offset}", str(tmp_path), checkpoint=str(tmp_path / f"ck{offset}"),
+                        store_dir=str(tmp_path / f"st{offset}"))
+        J.run_active_users(spark, job, stream_feed(spark, str(folder)), utc_offset_hours=offset).awaitTermination()
+        assert {r.date: r.dau for r in J.read_active_users(spark, job.store).collect()} == want
