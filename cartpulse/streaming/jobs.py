@@ -68,11 +68,11 @@ def registration_stream(feed: DataFrame, every: str = "10 seconds", lateness: st
     return agg.select(*_window_cols(), "regCnt")
 
 
-def run_registrations(spark: SparkSession, job: StreamJob, feed: DataFrame, trigger: str | None = None):
+def run_registrations(spark: SparkSession, job: StreamJob, feed: DataFrame, trigger: str | None = None,
+                      lateness: str = LATENESS):
     def sink(batch: DataFrame, batch_id: int) -> None:
         job.store.write_batch(_with_day(batch), "today_reg", batch_id)
-    query = job.start(registration_stream(feed), sink, trigger)
-    return query
+    return job.start(registration_stream(feed, lateness=lateness), sink, trigger)
 
 
 def read_registrations(spark: SparkSession, store: ReportStore) -> DataFrame:
@@ -97,10 +97,10 @@ def active_users_stream(feed: DataFrame, lateness: str = LATENESS, utc_offset_ho
 
 
 def run_active_users(spark: SparkSession, job: StreamJob, feed: DataFrame, trigger: str | None = None,
-                     utc_offset_hours: int = 0):
+                     utc_offset_hours: int = 0, lateness: str = LATENESS):
     def sink(batch: DataFrame, batch_id: int) -> None:
         job.store.write_batch(batch.select("day", "dau"), "today_dau", batch_id)
-    return job.start(active_users_stream(feed, utc_offset_hours=utc_offset_hours), sink, trigger)
+    return job.start(active_users_stream(feed, lateness, utc_offset_hours), sink, trigger)
 
 
 def read_active_users(spark: SparkSession, store: ReportStore) -> DataFrame:
@@ -126,11 +126,11 @@ def order_totals_stream(feed: DataFrame, lookup: DataFrame, every: str = "30 sec
 
 
 def run_order_totals(spark: SparkSession, job: StreamJob, feed: DataFrame, prices: DataFrame,
-                     trigger: str | None = None):
+                     trigger: str | None = None, lateness: str = LATENESS):
     """The price list is read once at start and broadcast to every batch."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         job.store.write_batch(_with_day(batch), "today_order_count", batch_id)
-    return job.start(order_totals_stream(feed, price_lookup(prices)), sink, trigger)
+    return job.start(order_totals_stream(feed, price_lookup(prices), lateness=lateness), sink, trigger)
 
 
 def order_partials(spark: SparkSession, store: ReportStore) -> DataFrame:
@@ -184,7 +184,7 @@ def next_leaders(previous: DataFrame, updates: DataFrame, n: int = 3) -> DataFra
 
 
 def run_product_counts(spark: SparkSession, job: StreamJob, feed: DataFrame, trigger: str | None = None,
-                       n: int = 3, utc_offset_hours: int = 0):
+                       n: int = 3, utc_offset_hours: int = 0, lateness: str = LATENESS):
     """Write per-product running counts and, after every trigger, the running
     top ``n`` per day computed from the previous leaders and this update."""
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -202,7 +202,7 @@ def run_product_counts(spark: SparkSession, job: StreamJob, feed: DataFrame, tri
             job.store.write_batch(next_leaders(prev, batch, n), "today_topn_ranked", batch_id)
         finally:
             batch.unpersist()
-    return job.start(product_counts_stream(feed, utc_offset_hours=utc_offset_hours), sink, trigger)
+    return job.start(product_counts_stream(feed, lateness, utc_offset_hours), sink, trigger)
 
 
 def read_product_sales(spark: SparkSession, store: ReportStore) -> DataFrame:
@@ -231,7 +231,8 @@ def host_metrics_stream(feed: DataFrame, every: str = "5 seconds", lateness: str
     return agg.select(*_window_cols(), "hostname", "family", *HOST_GAUGE_NAMES)
 
 
-def run_host_metrics(spark: SparkSession, job: StreamJob, feed: DataFrame, trigger: str | None = None):
+def run_host_metrics(spark: SparkSession, job: StreamJob, feed: DataFrame, trigger: str | None = None,
+                     lateness: str = LATENESS):
     """Write each family's rows under its metric; a family without rows in a
     batch writes nothing."""
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -245,7 +246,7 @@ def run_host_metrics(spark: SparkSession, job: StreamJob, feed: DataFrame, trigg
                     job.store.write_batch(rows, metric, batch_id)
         finally:
             batch.unpersist()
-    return job.start(host_metrics_stream(feed), sink, trigger)
+    return job.start(host_metrics_stream(feed, lateness=lateness), sink, trigger)
 
 
 def read_host_metric(spark: SparkSession, store: ReportStore, family: str) -> DataFrame:
