@@ -23,7 +23,6 @@ from ..sources.tables import read_table
 
 RECORD = ["partition", "offset", "timestamp"]
 GAP_SECONDS = 600
-QUANTILE_ACCURACY = 10_000
 
 
 def host_lines(host_feed: DataFrame) -> DataFrame:
@@ -52,37 +51,54 @@ def daily_health(host_feed: DataFrame) -> DataFrame:
         F.avg("tps").alias("tps_mean"), F.avg("rxkb").alias("rxkb_mean"), F.avg("txkb").alias("txkb_mean"))
 
 
+def value_histogram(values: DataFrame, by: list[str], value: str) -> DataFrame:
+    """(by..., value, c, cum, n): per-value counts of each group with the
+    cumulative count (the value's rank) and the group size.  Counting is
+    combined map-side, so a group holds one row per distinct value."""
+    counts = values.groupBy(*by, value).agg(F.count(F.lit(1)).alias("c"))
+    grp = Window.partitionBy(*by)
+    return counts.select(*by, value, "c",
+                         F.sum("c").over(grp.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
+                         F.sum("c").over(grp).alias("n"))
+
+
 def cpu_percentiles(host_feed: DataFrame, percents: tuple[int, ...] = (50, 95)) -> DataFrame:
     """Exact hourly median and 95th percentile (nearest rank) per host.
 
-    Values are first counted per (host, hour, value), which Spark combines
-    map-side, so a group holds one row per distinct value (a CPU percentage
-    has at most about ten thousand) however many lines a host sends.  The
-    p-th percentile is the smallest value whose cumulative count reaches
-    ceil(p/100 * samples), in exact integer arithmetic.
+    From the per-value histogram of each host and hour (one row per distinct
+    value, however many lines a host sends), the p-th percentile is the
+    smallest value whose cumulative count reaches ceil(p/100 * samples), in
+    exact integer arithmetic.
     """
     v = cpu_values(host_feed).withColumn("hour_start", utc_hour("timestamp"))
-    counts = v.groupBy("hostname", "hour_start", "cpu").agg(F.count(F.lit(1)).alias("c"))
-    grp = Window.partitionBy("hostname", "hour_start")
-    cum = counts.select("hostname", "hour_start", "cpu",
-                        F.sum("c").over(grp.orderBy("cpu").rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
-                        F.sum("c").over(grp).alias("n"))
+    hist = value_histogram(v, ["hostname", "hour_start"], "cpu")
     ranks = {p: F.floor((F.col("n") * p + 99) / 100) for p in percents}
-    return cum.groupBy("hostname", "hour_start").agg(
+    return hist.groupBy("hostname", "hour_start").agg(
         F.max("n").alias("samples"),
         *[F.min(F.when(F.col("cum") >= ranks[p], F.col("cpu"))).alias(f"p{p}") for p in percents],
         F.max("cpu").alias("max_cpu"))
 
 
-def approx_cpu_quantiles(host_feed: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Daily p50/p95/p99 per host from mergeable quantile sketches; the rank
-    error is at most 1/accuracy of the samples."""
-    v = cpu_values(host_feed)
-    agg = v.groupBy("hostname", utc_day("timestamp").alias("day")).agg(
-        F.count(F.lit(1)).alias("samples"),
-        F.percentile_approx("cpu", [0.5, 0.95, 0.99], accuracy).alias("q"))
-    return agg.select("hostname", "day", "samples", F.col("q")[0].alias("p50"),
-                      F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
+def closest_rank(value: str, percent: int) -> F.Column:
+    """The value whose rank r is closest to percent/100 of the group size,
+    compared exactly as |100 r - percent n| (smaller value on a tie)."""
+    gap = F.abs(F.col("cum") * 100 - F.col("n") * percent)
+    return F.min_by(F.col(value), F.struct(gap, F.col(value)))
+
+
+def approx_cpu_quantiles(host_feed: DataFrame, percents: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
+    """Daily p50/p95/p99 per host: for each, the value whose rank is closest to
+    the percentile, so it lies within 1% of rank wherever a value can.
+
+    A CPU percentage has two decimals, so the per-value histogram of a host
+    and day is a bounded summary (at most about ten thousand rows however
+    many lines arrive), built with map-side combining and merged like a
+    sketch; it answers any quantile exactly.
+    """
+    v = cpu_values(host_feed).withColumn("day", utc_day("timestamp"))
+    hist = value_histogram(v, ["hostname", "day"], "cpu")
+    return hist.groupBy("hostname", "day").agg(
+        F.max("n").alias("samples"), *[closest_rank("cpu", p).alias(f"p{p}") for p in percents])
 
 
 def busiest(host_feed: DataFrame, n: int = 5) -> DataFrame:

@@ -44,7 +44,9 @@ def test_distinct_estimates_within_two_percent(spark, request, which):
         assert abs(dau[date] - exact) <= 0.02 * exact
 
 
-def test_quantiles_within_rank_error(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_quantiles_within_rank_error(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     values = hosts.cpu_values(read_table(spark, sf001, "host_feed")).withColumn("day", utc_day("timestamp"))
     grouped = {}
     for r in values.select("hostname", "day", "cpu").collect():
@@ -55,5 +57,8 @@ def test_quantiles_within_rank_error(spark, sf001):
         for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
             assert v in vals
             rank = sum(1 for x in vals if x <= v)
-            # within 1% of the rank, or within one rank where a group has under 100 samples
-            assert abs(rank / len(vals) - q) <= max(0.01, 1 / len(vals))
+            # the closest achievable rank, which is within 1% wherever any value is
+            best = min(abs(sum(1 for x in vals if x <= w) / len(vals) - q) for w in vals)
+            assert abs(rank / len(vals) - q) <= best + 1e-12
+            if best <= 0.01:
+                assert abs(rank / len(vals) - q) <= 0.01
