@@ -16,6 +16,9 @@ computed once, and kept through the loss of an executor.
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,10 +66,14 @@ def frequent_itemsets_of(units: DataFrame, min_share: float = 0.01) -> DataFrame
     baskets = basket_items(units).groupBy("order_id").agg(F.collect_list("product_id").alias("items"))
     baskets = baskets.checkpoint()
     n = baskets.count()
-    min_count = -(-round(min_share * 1_000_000) * n // 1_000_000)  # ceil(min_share * n), exactly
+    # ceil(min_share * n) in exact arithmetic: 0.01 * n in floating point can
+    # land just above an integer and raise the threshold by one
+    min_count = math.ceil(Fraction(str(min_share)) * n)
     if n == 0:
         return baskets.sparkSession.createDataFrame(
             [], "items array<string>, size int, support bigint, frequency double")
+    # FP-Growth keeps itemsets with count >= ceil(minSupport * n); half a basket
+    # below min_count makes that ceiling exactly min_count
     model = FPGrowth(itemsCol="items", minSupport=(max(min_count, 1) - 0.5) / n, minConfidence=1.0).fit(baskets)
     found = model.freqItemsets
     return found.select(F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"),
