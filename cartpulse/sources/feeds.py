@@ -24,20 +24,26 @@ def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     return df.dropDuplicates(key or [c for c in RECORD_KEY if c in df.columns])
 
 
+# Most partitions ``spread`` makes: enough to parallelise parsing of a small
+# input without thousands of near-empty tasks on a large cluster.
+SPREAD_MAX_PARTITIONS = 256
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a small batch input over the cluster's cores before CPU-heavy
     text parsing.
 
-    A feed that landed as one small file is read by one task; an input that
-    the scan already splits into at least as many partitions as there are
-    cores is returned unchanged, so large inputs pay no extra shuffle.
-    Streams are returned unchanged too.
+    A feed that landed as one small file is read by one task; it is
+    repartitioned to one partition per core (at most
+    ``SPREAD_MAX_PARTITIONS``).  An input that the scan already splits into
+    at least that many partitions is returned unchanged, so large inputs pay
+    no extra shuffle.  Streams are returned unchanged too.
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    target = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_MAX_PARTITIONS)
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
     return df
 
 
