@@ -44,6 +44,7 @@ def test_frequent_itemsets_match_brute_force(spark, request, which):
 
 
 def test_pairs_on_made_up_baskets(spark):
+    # made-up order lines with a repeated line and a line without a product
     rows = [("o1", "a"), ("o1", "b"), ("o1", "c"), ("o2", "a"), ("o2", "b"), ("o3", "a"), ("o3", None),
             ("o3", "a"), ("o4", "c")]
     units = spark.createDataFrame(rows, "order_id string, product_id string")

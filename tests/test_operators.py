@@ -17,6 +17,7 @@ def test_info_filter_is_case_sensitive(spark):
 
 
 def test_family_split(spark):
+    # made-up host metric lines
     rows = [("h", "10:00:01 AM all 12.5 0 0 0 0 0", "t", 0, 0, dt.datetime(2024, 1, 1)),
             ("h", "10:00:01 AM 9 4 5 x x", "t", 0, 1, dt.datetime(2024, 1, 1))]
     df = spark.createDataFrame(rows, "key string, value string, topic string, partition int, offset bigint, "

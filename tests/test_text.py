@@ -61,6 +61,7 @@ def test_line_break_before_trailing_delimiter(spark):
 
 
 def test_blank_tokens_and_numbers(spark):
+    # a made-up host metric line and number tokens
     df = spark.createDataFrame([("10:00:01 AM  all 12.5 0 0 0 0 0",)], "value string")
     toks = df.select(blank_tokens("value").alias("t")).first().t
     assert toks == ["10:00:01", "AM", "all", "12.5", "0", "0", "0", "0", "0"]
