@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import day_key, utc_day
 from ..operators.aggregates import mean_by_host
-from ..operators.joins import MONEY, price_lookup, with_price
+from ..operators.joins import MONEY, broadcast_if_small, price_sums, with_price
 from ..operators.parsing import (filter_successful_logins, filter_successful_registrations,
                                  parse_host_metrics, parse_login_log, parse_order_lines,
                                  parse_registration_log)
@@ -127,10 +127,15 @@ def order_totals_stream(feed: DataFrame, lookup: DataFrame, every: str = "30 sec
 
 def run_order_totals(spark: SparkSession, job: StreamJob, feed: DataFrame, prices: DataFrame,
                      trigger: str | None = None, lateness: str = LATENESS):
-    """The price list is read once at start and broadcast to every batch."""
+    """The price list is read once at start: its per-product sums are
+    checkpointed to the shared folder, and every micro-batch joins that
+    snapshot (broadcast after its size is checked) instead of rescanning the
+    price table."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         job.store.write_batch(_with_day(batch), "today_order_count", batch_id)
-    return job.start(order_totals_stream(feed, price_lookup(prices), lateness=lateness), sink, trigger)
+    snapshot = price_sums(prices).checkpoint()
+    lookup = broadcast_if_small(snapshot)
+    return job.start(order_totals_stream(feed, lookup, lateness=lateness), sink, trigger)
 
 
 def order_partials(spark: SparkSession, store: ReportStore) -> DataFrame:

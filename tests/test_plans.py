@@ -61,3 +61,14 @@ def test_week_over_week_reads_two_weeks(spark, sf001):
     from cartpulse.plans import orders
     plan = _plan(orders.product_week_over_week(spark, sf001))
     assert "Subquery" in plan or "subquery" in plan
+
+
+def test_stream_joins_a_broadcast_price_snapshot(spark, sf001):
+    from cartpulse.operators.joins import broadcast_if_small, price_sums
+    from cartpulse.sources.feeds import feed_files, stream_feed
+    from cartpulse.sources.tables import read_table
+    from cartpulse.streaming.jobs import order_totals_stream
+    lookup = broadcast_if_small(price_sums(read_table(spark, sf001, "product_prices")).checkpoint())
+    stream = order_totals_stream(stream_feed(spark, feed_files(sf001, "order_feed")), lookup)
+    assert stream.isStreaming
+    assert "broadcast" in stream._jdf.queryExecution().analyzed().toString().lower()
