@@ -17,7 +17,7 @@ from ..session import scoped_dir
 from ..sources.store import ReportStore
 
 # Bump when a job's state layout changes so that old checkpoints are not reused.
-STATE_VERSION = "3"
+STATE_VERSION = "4"
 
 
 class StreamJob:
