@@ -52,3 +52,17 @@ def test_intake_backfill_writer(spark, sf001, tmp_path):
     assert set(r.topic for r in written.select("topic").distinct().collect()) == {
         "order_items", "user_login", "user_register", "host_metrics"}
     assert written.where(F.col("day").isNull()).count() == 0
+
+
+def test_kafka_reader_needs_the_connector(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from cartpulse.sources.feeds import kafka_feed
+    try:
+        df = kafka_feed(spark, "localhost:9", "order_items")
+    except AnalysisException as exc:
+        assert "kafka" in str(exc).lower()
+    else:
+        assert df.columns == ["key", "value", "topic", "partition", "offset", "timestamp"]
+        pytest.skip("the Kafka connector is installed")
