@@ -59,7 +59,12 @@ class ReportStore:
            .partitionBy(day_col, "batch")
            .parquet(self.path(metric)))
 
-    def read(self, spark: SparkSession, metric: str) -> DataFrame:
+    def read(self, spark: SparkSession, metric: str, schema: str | None = None) -> DataFrame:
+        """All documents of a metric.  With ``schema`` (the documents' columns
+        including ``day`` and ``batch``), a metric without documents yet reads
+        as an empty DataFrame instead of failing."""
+        if schema is not None and not self.has_documents(spark, metric):
+            return spark.createDataFrame([], schema)
         df = spark.read.parquet(self.path(metric))
         if "day" in df.columns:
             df = df.withColumn("day", F.col("day").cast("bigint"))
@@ -67,10 +72,23 @@ class ReportStore:
             df = df.withColumn("batch", F.col("batch").cast("bigint"))
         return df
 
+    def has_documents(self, spark: SparkSession, metric: str) -> bool:
+        """True when the metric folder holds at least one data file."""
+        if not self.exists(spark, metric):
+            return False
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(metric))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            if files.next().getPath().getName().endswith(".parquet"):
+                return True
+        return False
+
     def latest(self, spark: SparkSession, metric: str, key: list[str],
-               before_batch: int | None = None) -> DataFrame:
+               before_batch: int | None = None, schema: str | None = None) -> DataFrame:
         """The newest document per key, optionally only from earlier batches."""
-        df = self.read(spark, metric)
+        df = self.read(spark, metric, schema)
         if before_batch is not None:
             df = df.where(F.col("batch") < F.lit(int(before_batch)))
         return latest_per_key(df, key)

@@ -76,7 +76,9 @@ def run_registrations(spark: SparkSession, job: StreamJob, feed: DataFrame, trig
 
 
 def read_registrations(spark: SparkSession, store: ReportStore) -> DataFrame:
-    return store.latest(spark, "today_reg", ["window_start"]).select("window_start", "window_end", "regCnt")
+    schema = "window_start timestamp, window_end timestamp, regCnt bigint, day bigint, batch bigint"
+    return store.latest(spark, "today_reg", ["window_start"], schema=schema).select(
+        "window_start", "window_end", "regCnt")
 
 
 # ------------------------------------------------------------ active users
@@ -104,7 +106,7 @@ def run_active_users(spark: SparkSession, job: StreamJob, feed: DataFrame, trigg
 
 
 def read_active_users(spark: SparkSession, store: ReportStore) -> DataFrame:
-    latest = store.latest(spark, "today_dau", ["day"])
+    latest = store.latest(spark, "today_dau", ["day"], schema="dau bigint, day bigint, batch bigint")
     return latest.select(F.col("day").alias("date"), F.col("dau").cast("bigint"))
 
 
@@ -139,7 +141,9 @@ def run_order_totals(spark: SparkSession, job: StreamJob, feed: DataFrame, price
 
 
 def order_partials(spark: SparkSession, store: ReportStore) -> DataFrame:
-    return store.latest(spark, "today_order_count", ["window_start", "order_id"])
+    schema = ("window_start timestamp, window_end timestamp, order_id string, money decimal(38,2), "
+              "lines bigint, day bigint, batch bigint")
+    return store.latest(spark, "today_order_count", ["window_start", "order_id"], schema=schema)
 
 
 def read_order_totals(spark: SparkSession, store: ReportStore) -> DataFrame:
@@ -211,13 +215,15 @@ def run_product_counts(spark: SparkSession, job: StreamJob, feed: DataFrame, tri
 
 
 def read_product_sales(spark: SparkSession, store: ReportStore) -> DataFrame:
-    latest = store.latest(spark, "today_product_sells", ["day", "productid"])
+    latest = store.latest(spark, "today_product_sells", ["day", "productid"],
+                          schema="productid string, sells bigint, day bigint, batch bigint")
     return latest.select(F.to_date(F.col("day").cast("string"), "yyyyMMdd").alias("day"), "productid",
                          F.col("sells").cast("bigint"))
 
 
 def read_top_products(spark: SparkSession, store: ReportStore, n: int = 3) -> DataFrame:
-    ranked = store.read(spark, "today_topn_ranked")
+    ranked = store.read(spark, "today_topn_ranked",
+                        "productid string, sells bigint, rank int, day bigint, batch bigint")
     last = ranked.groupBy("day").agg(F.max("batch").alias("batch"))
     ranked = ranked.join(last, ["day", "batch"], "left_semi")
     slots = top_k_slots(ranked, ["day"], "productid", "sells", "productid", n)
@@ -256,11 +262,9 @@ def run_host_metrics(spark: SparkSession, job: StreamJob, feed: DataFrame, trigg
 
 def read_host_metric(spark: SparkSession, store: ReportStore, family: str) -> DataFrame:
     metric, fields = HOST_METRICS[family]
-    if not store.exists(spark, metric):
-        schema = "window_start timestamp, window_end timestamp, hostname string, " + \
-                 ", ".join(f"{f} double" for f in fields)
-        return spark.createDataFrame([], schema)
-    latest = store.latest(spark, metric, ["window_start", "hostname"])
+    schema = ("window_start timestamp, window_end timestamp, hostname string, "
+              + ", ".join(f"{f} double" for f in fields) + ", day bigint, batch bigint")
+    latest = store.latest(spark, metric, ["window_start", "hostname"], schema=schema)
     return latest.select("window_start", "window_end", "hostname", *fields)
 
 

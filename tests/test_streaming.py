@@ -111,3 +111,15 @@ def test_day_starts_at_local_midnight_with_an_offset(spark, tmp_path):
                         store_dir=str(tmp_path / f"st{offset}"))
         J.run_active_users(spark, job, stream_feed(spark, str(folder)), utc_offset_hours=offset).awaitTermination()
         assert {r.date: r.dau for r in J.read_active_users(spark, job.store).collect()} == want
+
+
+def test_empty_feed_gives_empty_results(spark, tmp_path):
+    from cartpulse.sources.schemas import FEED
+    folder = tmp_path / "empty"
+    spark.createDataFrame([], FEED).write.parquet(str(folder))
+    for run, read in ((J.run_registrations, J.read_registrations), (J.run_active_users, J.read_active_users),
+                      (J.run_product_counts, J.read_top_products), (J.run_host_metrics, J.read_host_fanout)):
+        job = StreamJob(spark, run.__name__, str(tmp_path), checkpoint=str(tmp_path / f"ck-{run.__name__}"),
+                        store_dir=str(tmp_path / f"st-{run.__name__}"))
+        run(spark, job, stream_feed(spark, str(folder))).awaitTermination()
+        assert read(spark, job.store).count() == 0
