@@ -21,18 +21,34 @@ def text_of(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def checkpoint_folder(spark: SparkSession) -> str:
+    """This session's part of the shared folder that spark.checkpoint.dir names."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for tables that end with the session, on shared storage."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(checkpoint_folder(spark), name)
+    files = path.getFileSystem(context._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return path.toString()
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it from there.
 
     Later steps then neither repeat the work nor depend on the executors that
-    did it.  The folder is the one that ``spark.checkpoint.dir`` names.
+    did it.
     """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-        context.setCheckpointDir(folder)
+    checkpoint_folder(df.sparkSession)
     return df.checkpoint()
 
 

@@ -151,7 +151,7 @@ def verify(members: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """Group documents by similarity: a row per row of ``docs`` with its id,
-    class_id, n_links and kept.
+    class_id, n_links, kept and text_md5.
 
     class_id is the smallest id among the documents that links connect to this
     one, n_links the number of documents at least 0.8 alike, copies included.
@@ -200,9 +200,17 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     classes = placed.join(first, "root").select("print", F.col("first.id").alias("class_id"), F.col("first.node").alias("first_node"),
                                                 (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return (signed.select("id", "node", "print").join(classes, "print")
-                  .select(F.col("id").alias(id_col), "class_id", "n_links", (F.col("node") == F.col("first_node")).alias("kept")))
+                  .select(F.col("id").alias(id_col), "class_id", "n_links", (F.col("node") == F.col("first_node")).alias("kept"),
+                          F.lower(F.hex("print")).alias("text_md5")))
+
+
+def without_near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """One document of each similarity class, the one with the smallest id.
+    Rows equal in id and text stay or go together."""
+    kept = near_duplicates(docs, text_col, id_col).where("kept").select(F.col(id_col).alias("kept_id"), F.col("text_md5").alias("kept_md5"))
+    return docs.join(kept, docs[id_col].eqNullSafe(kept["kept_id"]) & (F.md5(text_of(text_col).cast("binary")) == kept["kept_md5"]), "left_semi")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The similarity class of every document and its number of links."""
-    return near_duplicates(read_documents(spark, data_dir).select("doc_id", "text"))
+    return near_duplicates(read_documents(spark, data_dir).select("doc_id", "text")).drop("text_md5")

@@ -195,7 +195,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
 
 
 def tokenizer_path(folder: str | None = None) -> str:
-    """The byte-level tokenizer in ``folder`` (default: $TOKENIZER_DIR)."""
+    """The byte-level tokenizer in ``folder``, by default $TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
