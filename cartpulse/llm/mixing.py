@@ -94,8 +94,9 @@ def mixed_documents(mix: DataFrame, columns: list[str], text_col: str = "text")
     last one cut to the words taken of it.  Returns ``columns``."""
     whole = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size"))).otherwise(F.lit(0)).cast("int")
     part = (F.col("taken") - whole * F.col("size")).cast("int")
-    cut = F.regexp_extract(text_of(text_col), F.concat(F.lit(r"^(" + SPACE + r"*+(?:[^\x20\x09-\x0D]++" + SPACE + r"*+){"),
-                                                       part.cast("string"), F.lit("})")), 1)
+    # Words with the white space that follows them; a text may begin with some.
+    words = F.split(text_of(text_col), r"(?<=" + SPACE + r")(?=[^\x20\x09-\x0D])")
+    cut = F.array_join(F.slice(words, F.lit(1), part + text_of(text_col).rlike("^" + SPACE).cast("int")), "")
     texts = F.concat(F.array_repeat(F.col(text_col), whole),
                      F.when(part > 0, F.array(cut)).otherwise(F.array().cast("array<string>")))
     taken = mix.where(F.col("taken") > 0).withColumn("mix_text", F.explode(texts))
