@@ -49,6 +49,8 @@ class Automaton(dict):
         """places: (node of the trie, edits); trie: (children, weight, stem weight) by node."""
         self.places, self.trie, self.known = places, trie, known
         self.value = max((trie[n][2] if e == 2 else trie[n][1] * (0.5 if e else 1.0) for n, e in places), default=0.0)
+        # The last letter may be left out.
+        self.value = max([self.value, *(trie[c][1] / 2 for n, e in places if n and e == 0 for c in trie[n][0].values())])
 
     def __missing__(self, letter: str) -> Automaton | None:
         places = set()
