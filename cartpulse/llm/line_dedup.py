@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -87,15 +88,25 @@ class CuckooFilter:
                     break
 
 
-def line_keys(text_col: str = "text") -> Column:
-    """A digest per line, null for lines too short to count.  Lines are equal
-    when they are after white space at both ends is stripped and A-Z lowered."""
-    def key(line: Column) -> Column:
-        bare = F.translate(F.regexp_replace(line, r"^[\x20\x09-\x0D]++|(?<![\x20\x09-\x0D])[\x20\x09-\x0D]++$", ""),
-                           "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-        return F.when(F.length(bare) >= MIN_CHARS, F.unhex(F.sha2(bare.cast("binary"), 256)))
+def line_keys(texts: DataFrame) -> DataFrame:
+    """Replace the last column, a text, by digests: one per line, null for
+    lines too short to count.  Lines are equal when they are after white space
+    at both ends is stripped and A-Z lowered."""
+    names = [*texts.columns[:-1], "digests"]
 
-    return F.transform(F.split(text_of(text_col), "\n"), key)
+    def key(line: bytes) -> bytes | None:
+        bare = line.strip(b" \t\n\x0b\x0c\r").lower()  # bytes: only A-Z change
+        short = len(bare) < MIN_CHARS or len(bare) < 4 * MIN_CHARS and len(bare.decode()) < MIN_CHARS
+        return None if short else sha256(bare).digest()
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            read = batch.column(batch.num_columns - 1).cast(pa.binary())
+            keys = [[key(line) for line in (text.as_py() or b"").split(b"\n")] for text in read]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(keys, pa.list_(pa.binary()))], names)
+
+    schema = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in texts.select(*names[:-1]).schema)
+    return texts.mapInArrow(compute, schema + "digests array<binary>")
 
 
 def short_key(digest: Column) -> Column:
@@ -120,8 +131,8 @@ class LineIndex:
 
     def add(self, docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> LineIndex:
         """The index with ``docs`` inserted; their ids must be new."""
-        new = settle(docs.select(F.col(id_col).alias("id"), F.explode(F.array_distinct(F.array_compact(line_keys(text_col)))).alias("digest"))
-                         .select("digest", "id"))
+        keys = line_keys(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+        new = settle(keys.select(F.explode(F.array_distinct(F.array_compact("digests"))).alias("digest"), "id"))
         return self.changed(self.references.unionAll(new), new)
 
     def remove(self, ids: DataFrame) -> LineIndex:
@@ -202,7 +213,7 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, text_col: str = "text
     keep = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     print_, drop = (free_name(docs, n) for n in ("text_print", "dropped_lines"))
     marked = docs.select(*keep).withColumn(print_, F.xxhash64(text_of(text_col)))
-    lines = index.suspects(marked.select(F.col(id_col).alias("id"), F.col(print_).alias("print"), line_keys(text_col).alias("digests")))
+    lines = index.suspects(line_keys(marked.select(F.col(id_col).alias("id"), F.col(print_).alias("print"), F.col(text_col).alias("text"))))
     found = lines.select("id", "print", F.posexplode("digests").alias("line", "digest")).where(F.col("digest").isNotNull())
     gone = (found.join(index.counts(), "digest").where(~F.col("id").eqNullSafe(F.col("last_id")))
                  .groupBy("id", "print").agg(F.collect_set("line").alias("lines")))
