@@ -79,8 +79,11 @@ def main(argv: list[str] | None = None) -> None:
         print(row.asDict() if row else {})
     else:
         queries = start_live(spark, args.data, args.kafka, args.once)
-        for query in queries:
-            query.awaitTermination()
+        if args.once:
+            for query in queries:
+                query.awaitTermination()
+        else:
+            spark.streams.awaitAnyTermination()  # one job that ends or fails ends the command
 
 
 if __name__ == "__main__":

@@ -58,7 +58,7 @@ def top_pairs(units: DataFrame, n: int = 100, seed_items: int = SEED_ITEMS) -> D
     sb = support.select(F.col("product_id").alias("product_b"), F.col("orders").alias("ob"))
     out = best.join(sa, "product_a").join(sb, "product_b")
     return out.select("product_a", "product_b", "support",
-                      (F.col("support") * total / (F.col("oa") * F.col("ob"))).alias("lift"))
+                      (F.col("support").cast("double") / F.col("oa") * total / F.col("ob")).alias("lift"))
 
 
 def frequent_itemsets_of(units: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -19,7 +19,7 @@ from ..operators.joins import MONEY, price_lookup, with_price
 from ..operators.ranking import SLOT_NAMES, top_k, top_k_slots
 from ..session import scoped_dir
 from ..sources.store import ReportStore
-from ..sources.tables import day_number, day_of_partition, read_table, relative_day, scan_day
+from ..sources.tables import day_number, day_of_partition, day_string, read_table, relative_day, scan_day
 
 
 # ------------------------------------------------------------ registrations
@@ -140,9 +140,21 @@ def product_sales_days(units: DataFrame) -> DataFrame:
 
 
 # ----------------------------------------------------------------- jobs
+def stored(spark: SparkSession, data_dir: str, metric: str, report: DataFrame, date_col: str = "date") -> DataFrame:
+    """Write one document per day under ``metric``, replacing earlier ones of
+    these days, and return the documents from the store."""
+    store = ReportStore(scoped_dir(spark, "store", "daily", data_dir))
+    report = report.checkpoint()
+    days = [r[0] for r in report.select(date_col).collect()]  # one row per landed day
+    if not days:
+        return report
+    store.replace_days(report.withColumn("day", F.col(date_col)), metric)
+    return store.read(spark, metric).where(F.col("day").isin(days)).select(report.columns)
+
+
 def daily_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations per landed day, as the nightly registration report."""
-    return registrations_per_day(read_table(spark, data_dir, "reg_log"))
+    return stored(spark, data_dir, "reg", registrations_per_day(read_table(spark, data_dir, "reg_log")))
 
 
 def daily_registrations_filled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +164,7 @@ def daily_registrations_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct whole INFO login rows per day, as the nightly login report."""
-    return active_users_per_day(read_table(spark, data_dir, "login_log"))
+    return stored(spark, data_dir, "login", active_users_per_day(read_table(spark, data_dir, "login_log")))
 
 
 def daily_active_users_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,14 +174,14 @@ def daily_active_users_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per day for pc, iOS and the rest."""
-    return sales_by_client(read_table(spark, data_dir, "order_units"),
-                           read_table(spark, data_dir, "order_heads"),
-                           read_table(spark, data_dir, "product_prices"))
+    sales = sales_by_client(read_table(spark, data_dir, "order_units"), read_table(spark, data_dir, "order_heads"),
+                            read_table(spark, data_dir, "product_prices"))
+    return stored(spark, data_dir, "order_count", sales, "order_date")
 
 
 def daily_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best-selling products per day as padded slot maps."""
-    return top_products_per_day(read_table(spark, data_dir, "order_units"))
+    return stored(spark, data_dir, "topn_products", top_products_per_day(read_table(spark, data_dir, "order_units")))
 
 
 def daily_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,47 +198,49 @@ def daily_product_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------- the nightly run
 NIGHTLY_METRICS = ("reg", "login", "order_count", "topn_products")
+SALES_COUNTS = ("total_orders", "pc_count", "ios_count", "android_count")
+SALES_SUMS = ("money_sum", "pc_money", "ios_money", "android_money")
 
 
-def nightly_reports(spark: SparkSession, data_dir: str, as_of) -> dict[str, DataFrame]:
-    """The four reports for the day before ``as_of``, one row each.
+def reports_between(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date) -> dict[str, DataFrame]:
+    """The four reports of every calendar day from ``first`` to ``last``.
 
-    Each reads only that day's partitions.  A day without rows still gives
-    one row of zeros and padded slots.
+    Only those days' partitions are read.  A day without rows still gives one
+    row of zeros and padded slots per report.
     """
-    day = relative_day(as_of, -1)
-    key = int(day.strftime("%Y%m%d"))
-    spine = spark.range(1).select(F.lit(key).cast("bigint").alias("date"))
-    reg = registrations_per_day(read_table(spark, data_dir, "reg_log"), day)
-    dau = active_users_per_day(read_table(spark, data_dir, "login_log"), day)
-    sales = sales_by_client(read_table(spark, data_dir, "order_units"),
-                            read_table(spark, data_dir, "order_heads"),
-                            read_table(spark, data_dir, "product_prices"), day)
-    top = top_products_per_day(read_table(spark, data_dir, "order_units"), day)
+    def landed(name: str, day_col: str) -> DataFrame:
+        return read_table(spark, data_dir, name).where(F.col(day_col).between(day_string(first), day_string(last)))
+
+    spine = (spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("d"))
+                  .select(F.date_format("d", "yyyyMMdd").cast("bigint").alias("date")))
+    units = landed("order_units", "order_date")
+    sales = sales_by_client(units, landed("order_heads", "order_date"), read_table(spark, data_dir, "product_prices"))
     empty_slot = F.create_map(F.lit("product_id"), F.lit(""), F.lit("sells"), F.lit("0"))
-    counts = ["total_orders", "pc_count", "ios_count", "android_count"]
-    sums = ["money_sum", "pc_money", "ios_money", "android_money"]
     return {
-        "reg": spine.join(reg, "date", "left").select(
+        "reg": spine.join(registrations_per_day(landed("reg_log", "reg_time")), "date", "left").select(
             "date", F.coalesce("regCnt", F.lit(0)).cast("bigint").alias("regCnt")),
-        "login": spine.join(dau, "date", "left").select(
+        "login": spine.join(active_users_per_day(landed("login_log", "login_date")), "date", "left").select(
             "date", F.coalesce("dau", F.lit(0)).cast("bigint").alias("dau")),
         "order_count": spine.join(sales.withColumnRenamed("order_date", "date"), "date", "left").select(
-            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
-            *[F.coalesce(c, F.lit(0.0)).cast("double").alias(c) for c in sums],
+            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in SALES_COUNTS],
+            *[F.coalesce(c, F.lit(0.0)).cast("double").alias(c) for c in SALES_SUMS],
             F.col("date").alias("order_date")),
-        "topn_products": spine.join(top, "date", "left").select(
+        "topn_products": spine.join(top_products_per_day(units), "date", "left").select(
             "date", *[F.coalesce(s, empty_slot).alias(s) for s in SLOT_NAMES]),
     }
 
 
+def publish_between(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date, store: ReportStore) -> None:
+    """Write the four documents of every day in the range; a rerun replaces them."""
+    for metric, df in reports_between(spark, data_dir, first, last).items():
+        store.replace_days(df.withColumn("day", F.col("order_date" if metric == "order_count" else "date")), metric)
+
+
 def publish_nightly(spark: SparkSession, data_dir: str, as_of, store: ReportStore) -> int:
-    """Write the four documents of the report day; a rerun replaces them."""
-    reports = nightly_reports(spark, data_dir, as_of)
-    key = int(relative_day(as_of, -1).strftime("%Y%m%d"))
-    for metric, df in reports.items():
-        store.replace_days(df.withColumn("day", F.lit(key).cast("bigint")), metric)
-    return key
+    """Write the four documents of the day before ``as_of``."""
+    day = relative_day(as_of, -1)
+    publish_between(spark, data_dir, day, day, store)
+    return int(day.strftime("%Y%m%d"))
 
 
 def read_nightly(spark: SparkSession, store: ReportStore, day_key: int) -> DataFrame:
@@ -253,6 +267,36 @@ def nightly_report_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     return read_nightly(spark, store, key)
 
 
+def landed_days(spark: SparkSession, data_dir: str) -> tuple[dt.date, dt.date] | None:
+    """The earliest and latest partition day of the four landing tables."""
+    tables = (("reg_log", "reg_time"), ("login_log", "login_date"), ("order_units", "order_date"), ("order_heads", "order_date"))
+    ends = [read_table(spark, data_dir, name).agg(F.min(day_of_partition(c)), F.max(day_of_partition(c))).first() for name, c in tables]
+    found = [d for row in ends for d in row if d is not None]
+    return (min(found), max(found)) if found else None
+
+
+def daily_report_documents(spark: SparkSession, data_dir: str, from_day: dt.date | None = None,
+                           to_day: dt.date | None = None, store_dir: str | None = None) -> DataFrame:
+    """Backfill the nightly reports over a range of days (by default all
+    landed ones) and return the stored documents, a row per metric and day."""
+    store = ReportStore(store_dir or scoped_dir(spark, "store", "nightly", data_dir))
+    range_ = landed_days(spark, data_dir) or (dt.date(1970, 1, 2), dt.date(1970, 1, 1))
+    first, last = from_day or range_[0], to_day or range_[1]
+    if first <= last:
+        publish_between(spark, data_dir, first, last, store)
+    fields = (["regCnt"], ["dau"], [*SALES_COUNTS, *SALES_SUMS], [*SLOT_NAMES])
+    schema = "date bigint, regCnt bigint, dau bigint, " + ", ".join([f"{c} bigint" for c in SALES_COUNTS] + [f"{c} double" for c in SALES_SUMS]
+                                                                    + [f"{c} map<string,string>" for c in SLOT_NAMES])
+    result = spark.createDataFrame([], "metric string, " + schema)
+    if first > last:
+        return result
+    ends = [int(day_string(d)) for d in (first, last)]
+    for metric, columns in zip(NIGHTLY_METRICS, fields):
+        documents = store.read(spark, metric).where(F.col("day").between(*ends))
+        result = result.unionByName(documents.select(F.lit(metric).alias("metric"), F.col("day").alias("date"), *columns), allowMissingColumns=True)
+    return result
+
+
 # ------------------------------------------------------------ reference SQL
 DAILY_REGISTRATIONS_SQL = """
 SELECT CAST(reg_time AS BIGINT) AS date,

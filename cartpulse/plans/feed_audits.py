@@ -16,6 +16,7 @@ from ..functions.time import floor_to, seconds_between, utc_day
 from ..operators.parsing import host_line, parse_order_lines
 from ..sources.feeds import distinct_records, spread
 from ..session import scoped_dir
+from ..sources.store import path_exists
 from ..sources.tables import read_table
 from .logins import DUCK_TOKENS
 
@@ -183,7 +184,10 @@ def feed_quarantine(spark: SparkSession, data_dir: str, table_dir: str | None =
     quarantine table (partitioned by topic and day) and return it."""
     root = table_dir or scoped_dir(spark, "tables", "feed_quarantine", data_dir)
     write_quarantine(all_records(spark, data_dir), root)
-    return spark.read.parquet(root).select("topic", "partition", "offset", "timestamp", "reason", "value")
+    schema = ("topic string, partition int, offset bigint, timestamp timestamp, reason string, value string, day date")
+    if not path_exists(spark, root):  # no record was ever rejected
+        return spark.createDataFrame([], schema).drop("day")
+    return spark.read.schema(schema).parquet(root).drop("day")
 
 
 def feed_redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -194,11 +194,16 @@ def clean_lines(units: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def write_clean_lines(units: DataFrame, clean_dir: str, quarantine_dir: str) -> None:
     """Write both tables partitioned by day; rerunning a day replaces that
-    day's partitions only."""
+    day's partitions only, also where the day has no such rows any more."""
     clean, quarantined = clean_lines(units)
-    for df, path in ((clean, clean_dir), (quarantined, quarantine_dir)):
+    days = (units.groupBy(day_of_partition("order_date").alias("day"))
+                 .agg(F.count("product_id").alias("clean"), F.count_if(F.col("product_id").isNull()).alias("quarantined")).collect())
+    for df, path, rows in ((clean, clean_dir, "clean"), (quarantined, quarantine_dir, "quarantined")):
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("day").parquet(path))
+        for day in days:
+            if not day[rows] and path_exists(df.sparkSession, f"{path}/day={day.day}"):
+                df.drop("day").limit(0).write.mode("overwrite").parquet(f"{path}/day={day.day}")
 
 
 def late_partitions(heads: DataFrame, reg: DataFrame, login: DataFrame) -> DataFrame:

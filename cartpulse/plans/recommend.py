@@ -1,8 +1,7 @@
 """Merchandising models: product clusters and per-buyer recommendations.
 
-Clusters use Spark ML's power iteration clustering on the co-purchase graph;
-product ids are mapped to dense integers with ``zipWithIndex`` (a
-distributed numbering, no label list on the driver) and back with a join.
+Clusters use Spark ML's power iteration clustering on the co-purchase graph,
+whose nodes are numbers; product ids are mapped to them and back with a join.
 """
 
 from __future__ import annotations
@@ -15,41 +14,27 @@ from ..sources.tables import read_table
 from .baskets import basket_items, pair_supports
 
 
-def dense_ids(values: DataFrame, col: str, id_col: str = "id") -> DataFrame:
-    """(col, id): a dense 0-based integer per distinct value."""
-    distinct = values.select(col).distinct()
-    numbered = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
-    return numbered.toDF([col, id_col])
-
-
 # ------------------------------------------------------------------ clusters
-def product_clusters(units: DataFrame, k: int = 8, min_share: float = 0.002, min_pair: int = 2,
-                     max_iter: int = 20) -> DataFrame:
-    """(product_id, cluster, orders): products grouped by shared baskets.
-
-    The graph joins products held by at least ``min_share`` of the baskets
-    (and at least ``min_pair`` of them) whose pair is bought together at
-    least ``min_pair`` times; an edge weighs the pair's Jaccard similarity
-    of baskets.  Power iteration clustering splits the graph into ``k``.
+def product_clusters(units: DataFrame, k: int = 8, max_iter: int = 20) -> DataFrame:
+    """(product_id, cluster, orders): all products, grouped by shared baskets.
+
+    An edge joins two products bought together and weighs the pair's Jaccard
+    similarity of baskets.  Power iteration clustering splits the graph into
+    ``k``.  A product never bought with another has a NULL cluster.
     """
     items = basket_items(units).checkpoint()
-    n = items.select("order_id").distinct().count()
-    support = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
-    floor = max(min_pair, int(min_share * n))
-    kept = support.where(F.col("orders") >= floor)
-    pairs = pair_supports(items.join(kept.select("product_id"), "product_id")).where(
-        F.col("support") >= min_pair)
-    ids = dense_ids(kept, "product_id")
-    sa = kept.join(ids, "product_id").select(F.col("product_id").alias("product_a"),
-                                             F.col("id").alias("src"), F.col("orders").alias("oa"))
-    sb = kept.join(ids, "product_id").select(F.col("product_id").alias("product_b"),
-                                             F.col("id").alias("dst"), F.col("orders").alias("ob"))
-    edges = pairs.join(sa, "product_a").join(sb, "product_b").select(
-        "src", "dst", (F.col("support") / (F.col("oa") + F.col("ob") - F.col("support"))).alias("weight"))
+    # Checkpointed, so that every later read sees the same ids.
+    support = (items.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+                    .withColumn("id", F.monotonically_increasing_id()).checkpoint())
+    sa = support.select(F.col("product_id").alias("product_a"), F.col("id").alias("src"), F.col("orders").alias("oa"))
+    sb = support.select(F.col("product_id").alias("product_b"), F.col("id").alias("dst"), F.col("orders").alias("ob"))
+    edges = pair_supports(items).join(sa, "product_a").join(sb, "product_b").select(
+        "src", "dst", (F.col("support") / (F.col("oa") + F.col("ob") - F.col("support"))).alias("weight")).checkpoint()
+    if edges.isEmpty():
+        return support.select("product_id", F.lit(None).cast("int").alias("cluster"), "orders")
     pic = PowerIterationClustering(k=k, maxIter=max_iter, initMode="random", weightCol="weight")
     assigned = pic.assignClusters(edges)
-    return (assigned.join(ids, "id").join(kept, "product_id")
-                    .select("product_id", F.col("cluster").cast("int"), "orders"))
+    return support.join(assigned, "id", "left").select("product_id", F.col("cluster").cast("int"), "orders")
 
 
 # ----------------------------------------------------------- recommendations

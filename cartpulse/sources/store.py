@@ -49,11 +49,11 @@ class ReportStore:
                     day_col: str = "day") -> None:
         """Write one micro-batch's documents; a retry of the batch replaces them.
 
-        A micro-batch is bounded by its trigger, so its rows are grouped by day
-        first: one file per day and batch instead of one per task and day.
+        Rows are grouped by day first, so that small batches leave one file per
+        day; days with many rows are split over tasks.
         """
         (df.withColumn("batch", F.lit(int(batch_id)).cast("bigint"))
-           .repartition(day_col)
+           .hint("rebalance", day_col)
            .write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(day_col, "batch")

@@ -15,12 +15,22 @@ from pyspark.sql import functions as F
 from .schemas import TABLES
 
 
+# Marks a catalog schema where a data folder is expected.
+CATALOG = "catalog:"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landing table or feed as a batch DataFrame."""
+    """Read one landing table or feed as a batch DataFrame.
+
+    ``data_dir`` is a folder, or ``catalog:<schema>`` for tables of the same
+    names in a schema of the session's catalog.
+    """
+    if data_dir.startswith(CATALOG):
+        return spark.table(f"{data_dir.removeprefix(CATALOG)}.{name}").select(*TABLES[name].names)
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 

@@ -21,14 +21,15 @@ from ..operators.parsing import (filter_successful_logins, filter_successful_reg
                                  parse_host_metrics, parse_login_log, parse_order_lines,
                                  parse_registration_log)
 from ..operators.ranking import SLOT_NAMES, top_k_slots
-from ..sources.feeds import dedup_stream, feed_files, stream_feed
+from ..sources.feeds import RECORD_KEY, dedup_stream, feed_files, stream_feed
 from ..sources.store import ReportStore
 from ..sources.tables import read_table
 from .runner import StreamJob
 
-# How late a record may arrive and still count; the data holds records up to
-# two days late.  State is kept this long after event time.
-LATENESS = "3 days"
+# How late a record may arrive and still count: by default, however late.
+# State is kept this long after event time, so a job that runs for months over
+# a large feed should be given a limit; records beyond it are not counted.
+LATENESS = "36500 days"
 HOST_METRICS = {"cpu": ("realtime_cpu", ["cpuPercent"]),
                 "memory": ("realtime_memory", ["freeMemory", "usedMemory", "memoryPercent"]),
                 "disk": ("realtime_diskio", ["tps", "rtps", "wtps"]),
@@ -101,7 +102,7 @@ def active_users_stream(feed: DataFrame, lateness: str = LATENESS, utc_offset_ho
 def run_active_users(spark: SparkSession, job: StreamJob, feed: DataFrame, trigger: str | None = None,
                      utc_offset_hours: int = 0, lateness: str = LATENESS):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        job.store.write_batch(batch.select("day", "dau"), "today_dau", batch_id)
+        job.store.write_batch(batch.select("day", "dau", F.current_timestamp().alias("time")), "today_dau", batch_id)
     return job.start(active_users_stream(feed, lateness, utc_offset_hours), sink, trigger)
 
 
@@ -208,7 +209,8 @@ def run_product_counts(spark: SparkSession, job: StreamJob, feed: DataFrame, tri
                 prev = prev.join(last, ["day", "batch"], "left_semi")
             else:
                 prev = batch.limit(0)
-            job.store.write_batch(next_leaders(prev, batch, n), "today_topn_ranked", batch_id)
+            leaders = next_leaders(prev, batch, n).withColumn("time", F.current_timestamp())
+            job.store.write_batch(leaders, "today_topn_ranked", batch_id)
         finally:
             batch.unpersist()
     return job.start(product_counts_stream(feed, lateness, utc_offset_hours), sink, trigger)
@@ -285,34 +287,52 @@ def read_host_fanout(spark: SparkSession, store: ReportStore) -> DataFrame:
 
 # ------------------------------------------------------------------ intake
 INTAKE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
+INTAKE_SCHEMA = ("key string, value string, topic string, partition int, offset bigint, timestamp timestamp, "
+                 "day date, batch bigint")
 
 
-def intake_stream(feeds: list[DataFrame], lateness: str = LATENESS) -> DataFrame:
-    """All feeds as one record stream, redeliveries dropped, with the UTC day."""
+def intake_stream(feeds: list[DataFrame]) -> DataFrame:
+    """All feeds as one stream of delivered records with their UTC day."""
     union = feeds[0].select(*INTAKE_COLUMNS)
     for f in feeds[1:]:
         union = union.unionByName(f.select(*INTAKE_COLUMNS))
-    return dedup_stream(union, lateness).withColumn("day", utc_day("timestamp"))
+    return union.withColumn("day", utc_day("timestamp"))
 
 
 def run_intake(spark: SparkSession, job: StreamJob, feeds: list[DataFrame], trigger: str | None = None):
-    """Land records partitioned by topic and day.  Each micro-batch writes its
-    own ``batch=`` partitions, so a retried batch replaces exactly them and a
-    resumed or repeated run leaves the same table."""
+    """Land each record once, partitioned by topic and day, however late it is.
+
+    Redeliveries are exact copies.  They are removed within a micro-batch and
+    against what earlier ones landed for the days it touches, so the job keeps
+    no state.  Each micro-batch writes its own ``batch=`` partitions: a retried
+    batch replaces exactly them, and a resumed run leaves the same table.
+    """
     path = job.store.path("intake")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch", F.lit(int(batch_id)).cast("bigint"))
-              .repartition("topic", "day")
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("topic", "day", "batch").parquet(path))
+        batch = batch.distinct().persist()
+        try:
+            new = batch
+            if job.store.has_documents(spark, "intake"):
+                days = [r.day for r in batch.select("day").distinct().collect()]  # few: the days of one batch
+                landed = spark.read.schema(INTAKE_SCHEMA).parquet(path).where(F.col("day").isin(days) & (F.col("batch") < batch_id))
+                new = batch.join(landed.select(*RECORD_KEY), RECORD_KEY, "left_anti").select(*batch.columns)
+            (new.withColumn("batch", F.lit(int(batch_id)).cast("bigint"))
+                .hint("rebalance", "topic", "day")
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("topic", "day", "batch").parquet(path))
+        finally:
+            batch.unpersist()
     return job.start(intake_stream(feeds), sink, trigger, output_mode="append")
 
 
 def read_intake(spark: SparkSession, store: ReportStore) -> DataFrame:
-    df = spark.read.parquet(store.path("intake"))
-    return df.select("key", "value", "topic", "partition", "offset", "timestamp",
-                     F.col("day").cast("date").alias("day"))
+    """The landed records; none before the first run."""
+    if store.has_documents(spark, "intake"):
+        table = spark.read.schema(INTAKE_SCHEMA).parquet(store.path("intake"))
+    else:
+        table = spark.createDataFrame([], INTAKE_SCHEMA)
+    return table.select(*INTAKE_COLUMNS, "day")
 
 
 # ------------------------------------------------------------------- jobs
@@ -325,6 +345,28 @@ def feed_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_intake(spark, job.store)
 
 
+def intake_status(delivered: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per topic partition: the last landed offset, how far it and its time are
+    behind the newest delivered record, and the delivered records missing."""
+    records = delivered.select(*RECORD_KEY, "timestamp").distinct()
+    key = ["topic", "partition"]
+    there = landed.groupBy(*key).agg(F.max("offset").alias("last_offset"), F.max("timestamp").alias("last_time"))
+    missing = (records.join(landed.select(*RECORD_KEY), RECORD_KEY, "left_anti").groupBy(*key).agg(F.count(F.lit(1)).alias("missing")))
+    newest = records.groupBy(*key).agg(F.max("offset").alias("newest_offset"))
+    newest_time = records.groupBy("topic").agg(F.max("timestamp").alias("newest_time"))
+    lag = (F.unix_micros("newest_time") - F.unix_micros("last_time")) / 1e6
+    return (newest.join(there, key, "left").join(missing, key, "left").join(newest_time, "topic")
+                  .select(*key, "last_offset", "newest_offset", (F.col("newest_offset") - F.col("last_offset")).alias("offset_lag"),
+                          F.coalesce("missing", F.lit(0)).cast("bigint").alias("missing"), lag.alias("lag_s")))
+
+
+def live_feed_intake_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the landed record table is behind the feeds, per partition."""
+    landed = feed_intake(spark, data_dir)
+    feeds = [read_table(spark, data_dir, f) for f in ("order_feed", "app_feed", "host_feed")]
+    return intake_status(feeds[0].unionByName(feeds[1]).unionByName(feeds[2]), landed)
+
+
 def _feed_job(spark: SparkSession, data_dir: str, name: str, feed: str):
     job = StreamJob(spark, name, data_dir)
     return job, stream_feed(spark, feed_files(data_dir, feed))

@@ -17,7 +17,11 @@ from ..session import scoped_dir
 from ..sources.store import ReportStore
 
 # Bump when a job's state layout changes so that old checkpoints are not reused.
-STATE_VERSION = "4"
+STATE_VERSION = "5"
+
+# Session setting for the partitions of stream state, which are fixed when a
+# job first starts.  Unset, a job takes one per core seen at that moment.
+STATE_PARTITIONS = "cartpulse.state.partitions"
 
 
 class StreamJob:
@@ -30,7 +34,8 @@ class StreamJob:
         self.name = name
         # Partitions of the query's state, fixed in the checkpoint on first
         # start; one per core of the cluster unless given.
-        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
+        self.state_partitions = state_partitions or int(
+            spark.conf.get(STATE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
         self.checkpoint = checkpoint or scoped_dir(spark, "checkpoints", name, source, STATE_VERSION)
         self.store = ReportStore(store_dir or scoped_dir(spark, "store", name, source, STATE_VERSION))
 

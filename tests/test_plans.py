@@ -9,7 +9,7 @@ MODULES = ["cartpulse.plans.daily_reports", "cartpulse.plans.orders", "cartpulse
            "cartpulse.plans.hosts", "cartpulse.plans.feed_audits", "cartpulse.plans.series",
            "cartpulse.plans.forecast"]
 # Jobs that write tables or fit models before returning their result.
-SIDE_EFFECTS = {"nightly_report_run", "nightly_reports", "publish_nightly", "host_cpu_anomalies",
+SIDE_EFFECTS = {"landed_days", "landing_catalog_load", "daily_report_documents", "nightly_report_run", "nightly_reports", "publish_nightly", "host_cpu_anomalies",
                 "order_volume_forecast"}
 
 
@@ -40,7 +40,8 @@ def test_no_row_at_a_time_python_or_cross_joins(spark, sf001, job):
 
 def test_top_k_limits_before_the_shuffle(spark, sf001):
     from cartpulse.plans import daily_reports
-    assert "WindowGroupLimit" in _plan(daily_reports.daily_top_products(spark, sf001))
+    from cartpulse.sources.tables import read_table
+    assert "WindowGroupLimit" in _plan(daily_reports.top_products_per_day(read_table(spark, sf001, "order_units")))
 
 
 def test_price_lookup_is_broadcast(spark, sf001):

@@ -14,11 +14,18 @@ def test_clusters_split_disjoint_baskets(spark):
         group = ["a", "b", "c"] if i % 2 else ["x", "y", "z"]
         rows += [(f"o{i}", p) for p in group]
     units = spark.createDataFrame(rows, "order_id string, product_id string")
-    got = {r.product_id: r.cluster for r in product_clusters(units, k=2, min_share=0.0).collect()}
+    got = {r.product_id: r.cluster for r in product_clusters(units, k=2).collect()}
     assert set(got) == {"a", "b", "c", "x", "y", "z"}
     assert got["a"] == got["b"] == got["c"] != got["x"] == got["y"] == got["z"]
 
 
+def test_every_product_is_clustered(spark, sf001):
+    units = read_table(spark, sf001, "order_units")
+    got = product_clusters(units).collect()
+    assert {r.product_id for r in got} == {r[0] for r in units.where("product_id is not null").select("product_id").distinct().collect()}
+    assert len({r.product_id for r in got}) == len(got)
+
+
 def test_recommendations_beat_nothing_and_match_popularity(spark, sf001):
     units, heads = read_table(spark, sf001, "order_units"), read_table(spark, sf001, "order_heads")
     first = heads.groupBy("order_id").agg(F.min(F.struct("order_ts", "user_name")).alias("f")).select(

@@ -123,3 +123,21 @@ def test_empty_feed_gives_empty_results(spark, tmp_path):
                         store_dir=str(tmp_path / f"st-{run.__name__}"))
         run(spark, job, stream_feed(spark, str(folder))).awaitTermination()
         assert read(spark, job.store).count() == 0
+
+
+def test_late_records_count(spark, tmp_path):
+    """Records arrive days after newer ones, of their own and of other feeds."""
+    import datetime as dt
+    from cartpulse.sources.schemas import FEED
+    # made-up order and host records
+    order = lambda i, day: (None, f"{i},31,1", "order_items", 0, i, dt.datetime(2024, 1, day, 12))
+    host = (None, "x", "host_metrics", 0, 0, dt.datetime(2024, 1, 20))
+    for k, rows in enumerate(([order(1, 9), order(2, 9), host], [order(3, 5), order(1, 9)])):
+        spark.createDataFrame(rows, FEED).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+        sales, landing = (StreamJob(spark, n, str(tmp_path), checkpoint=str(tmp_path / f"ck-{n}"), store_dir=str(tmp_path / f"st-{n}"))
+                          for n in ("sales", "landing"))
+        feed = lambda: stream_feed(spark, str(tmp_path / "feed"))
+        J.run_product_counts(spark, sales, feed().where("topic = 'order_items'")).awaitTermination()
+        J.run_intake(spark, landing, [feed()]).awaitTermination()
+    assert {(r.day.day, r.sells) for r in J.read_product_sales(spark, sales.store).collect()} == {(9, 2), (5, 1)}
+    assert J.read_intake(spark, landing.store).count() == 4
