@@ -2,87 +2,54 @@
 
 Counts only grow and the ranking (sells desc, product asc) is total, so the
 top ``n`` after a window lies within the top ``n`` before it plus the products
-sold in it.  That fold is sequential, so it runs in two bounded levels:
-
-1. per day, over hourly chunks: from each product's cumulative count at the
-   end of each chunk, the leaders at the start of every chunk;
-2. per (day, chunk), over its windows: from those leaders and the products
-   updated in each window, the leaders at every window end.
-
-Records are first aggregated to (day, window, product), so a group holds at
-most (windows per chunk) x (products) rows however many records there are;
-the folds are small pandas helpers inside ``applyInPandas``.
+sold in it, and of those only the ``n`` with the highest counts can be among
+them.  Spark ranks each window's products; what is left, ``n`` rows per window
+however many records and products there are, is folded day by day.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import day_key, floor_to, utc_day
 from ..operators.parsing import parse_order_lines
-from ..operators.ranking import SLOT_NAMES, top_k_slots
+from ..operators.ranking import SLOT_NAMES, top_k, top_k_slots
 from ..sources.feeds import distinct_records
 from ..sources.tables import read_table
 
 LEADERS = 3
-CHUNK_SECONDS = 3600
-RANKED = "d date, chunk long, window_end timestamp, rank int, productid string, sells long"
 
 
-def _chunk_starts(n: int):
-    """Fold over one day's chunks.  Self-contained so that it is shipped to
+def _running_leaders(n: int):
+    """Fold over one day's windows.  Self-contained so that it is shipped to
     the Python workers by value."""
     def fold(pdf):
-        def leaders(counts):
-            return sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:n]
-        rows, top = [], []
-        for chunk, g in pdf.sort_values("chunk").groupby("chunk", sort=True):
-            rows += [(pdf["d"].iat[0], chunk, None, i + 1, p, c) for i, (p, c) in enumerate(top)]
-            cand = dict(top)
-            cand.update(zip(g["productid"], g["sells"]))
-            top = leaders(cand)
-        return pd.DataFrame(rows, columns=["d", "chunk", "window_end", "rank", "productid", "sells"])
-    return fold
-
-
-def _window_ends(n: int):
-    """Fold over one chunk's windows, starting from the chunk's leaders."""
-    def fold(pdf):
-        def leaders(counts):
-            return sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:n]
-        start = pdf[pdf["window_end"].isna()]
-        top = leaders(dict(zip(start["productid"], start["sells"])))
-        rows = []
-        updates = pdf[pdf["window_end"].notna()]
-        for end, g in updates.sort_values("window_end").groupby("window_end", sort=True):
-            cand = dict(top)
-            cand.update(zip(g["productid"], g["sells"]))
-            top = leaders(cand)
-            rows += [(pdf["d"].iat[0], pdf["chunk"].iat[0], end, i + 1, p, c) for i, (p, c) in enumerate(top)]
-        return pd.DataFrame(rows, columns=["d", "chunk", "window_end", "rank", "productid", "sells"])
+        rows, top = [], {}
+        pdf = pdf.sort_values("window_end")
+        for end, sold in groupby(zip(pdf["window_end"], pdf["productid"], pdf["sells"]), itemgetter(0)):
+            counts = top | {product: sells for _, product, sells in sold}
+            top = dict(sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:n])
+            rows += [(pdf["d"].iat[0], end, i + 1, product, sells) for i, (product, sells) in enumerate(top.items())]
+        return pd.DataFrame(rows, columns=["d", "window_end", "rank", "productid", "sells"])
     return fold
 
 
-def top_products_series(order_feed: DataFrame, every_seconds: int = 30, n: int = LEADERS,
-                        chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+def top_products_series(order_feed: DataFrame, every_seconds: int = 30, n: int = LEADERS) -> DataFrame:
     recs = distinct_records(parse_order_lines(order_feed, 2, keep=["topic", "partition", "offset", "timestamp"]))
     width = F.expr(f"INTERVAL {every_seconds} SECONDS")
     recs = recs.select(utc_day("timestamp").alias("d"), floor_to("timestamp", every_seconds).alias("ws"),
                        F.col("product_id").alias("productid"))
     per_window = recs.groupBy("d", "ws", "productid").agg(F.count(F.lit(1)).alias("n"))
     running = Window.partitionBy("d", "productid").orderBy("ws").rowsBetween(Window.unboundedPreceding, 0)
-    updates = per_window.select(
-        "d", "productid", (F.col("ws") + width).alias("window_end"),
-        F.floor(F.unix_micros("ws") / (chunk_seconds * 1_000_000)).alias("chunk"),
-        F.sum("n").over(running).alias("sells"))
-    chunk_ends = updates.groupBy("d", "chunk", "productid").agg(F.max("sells").alias("sells"))
-    starts = (chunk_ends.withColumn("window_end", F.lit(None).cast("timestamp"))
-              .withColumn("rank", F.lit(None).cast("int"))
-              .groupBy("d").applyInPandas(_chunk_starts(n), RANKED))
-    inputs = starts.unionByName(updates.withColumn("rank", F.lit(None).cast("int")))
-    ranked = inputs.groupBy("d", "chunk").applyInPandas(_window_ends(n), RANKED)
+    updates = per_window.select("d", (F.col("ws") + width).alias("window_end"), "productid", F.sum("n").over(running).alias("sells"))
+    best = top_k(updates, ["d", "window_end"], [F.desc("sells"), F.col("productid")], n)
+    ranked = best.drop("rank").groupBy("d").applyInPandas(
+        _running_leaders(n), "d date, window_end timestamp, rank int, productid string, sells long")
     slots = top_k_slots(ranked, ["window_end", "d"], "productid", "sells", "productid", n)
     return slots.select("window_end", day_key("d").alias("date"), *SLOT_NAMES[:n])
 
