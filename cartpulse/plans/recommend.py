@@ -38,50 +38,39 @@ def product_clusters(units: DataFrame, k: int = 8, max_iter: int = 20) -> DataFr
 
 
 # ----------------------------------------------------------- recommendations
-def purchase_strength(units: DataFrame, heads: DataFrame, reorder_weight: float = 1.0) -> DataFrame:
-    """(user_name, product_id, strength): units bought plus extra weight for
-    reorders, over all landed orders with a known buyer."""
-    buyers = heads.where(F.col("user_name").isNotNull()).select("order_id", "user_name").distinct()
-    lines = units.where(F.col("product_id").isNotNull()).select("order_id", "product_id", "reordered")
-    return (lines.join(buyers, "order_id")
-                 .groupBy("user_name", "product_id")
-                 .agg((F.count(F.lit(1)) + reorder_weight * F.sum("reordered")).alias("strength")))
-
-
 def recommendations(units: DataFrame, heads: DataFrame, n: int = 10,
-                    personal: float = 0.05) -> DataFrame:
+                    prior_orders: float = 20.0) -> DataFrame:
     """(user_name, rank, product_id, score): ``n`` products per buyer.
 
-    A product's score blends its basket share over all orders with the
-    buyer's own share of purchases (units plus reorders):
-    ``(1 - personal) * popularity + personal * own``.  A product the buyer
-    never bought scores by popularity alone, so the best ``n`` of those are
-    the first ``n`` unowned products in popularity order, all within the
-    ``n + owned`` most popular.  Candidates are therefore the buyer's own
-    products and that many popular ones: the ranking is exact, and a buyer's
-    candidates grow only with their own history.  The popularity order is a
-    scalar subquery (at most ``n`` + the largest history, bounded by the
-    catalog) sliced per buyer, so no join multiplies buyers by products.
-    On held-out orders of the landed data, basket share predicts best and a
-    small personal weight only reorders close calls; a latent-factor model
-    did worse there.
+    A product's score estimates the chance that it is in the buyer's next
+    order: the share of the buyer's own orders that hold it, where the whole
+    shop's share counts as ``prior_orders`` further orders.  Buyers thus see
+    more of their own reorders the more often they have bought.
+
+    A product the buyer never bought scores by popularity alone, so the best
+    ``n`` of those are the first ``n`` unowned products in popularity order,
+    all within the ``n + owned`` most popular.  Candidates are therefore the
+    buyer's own products and that many popular ones: the ranking is exact, and
+    a buyer's candidates grow only with their own history.  The popularity
+    order is a scalar subquery (at most ``n`` + the largest history, bounded
+    by the catalog) sliced per buyer, so no join multiplies buyers by products.
     """
-    strength = purchase_strength(units, heads)
-    totals = strength.groupBy("user_name").agg(F.sum("strength").alias("total"))
-    own = strength.join(totals, "user_name").select(
-        "user_name", "product_id", (F.col("strength") / F.col("total")).alias("own"))
     baskets = basket_items(units)
-    orders = baskets.select(F.count_distinct("order_id")).scalar()
-    popularity = baskets.groupBy("product_id").agg((F.count(F.lit(1)) / orders).alias("popularity"))
-    owned = own.groupBy("user_name").agg(F.count(F.lit(1)).alias("owned"))
-    depth = n + (owned.agg(F.max("owned")).first()[0] or 0)
+    buyers = heads.where(F.col("user_name").isNotNull()).select("order_id", "user_name").distinct()
+    bought = baskets.join(buyers, "order_id")
+    own = bought.groupBy("user_name", "product_id").agg(F.count(F.lit(1)).alias("own"))
+    history = bought.groupBy("user_name").agg(F.count_distinct("order_id").alias("orders"),
+                                              F.count_distinct("product_id").alias("owned"))
+    total = baskets.select(F.count_distinct("order_id")).scalar()
+    popularity = baskets.groupBy("product_id").agg((F.count(F.lit(1)) / total).alias("popularity"))
+    depth = n + (history.agg(F.max("owned")).first()[0] or 0)
     order = (popularity.orderBy(F.col("popularity").desc(), "product_id").limit(depth)
                        .select(F.collect_list("product_id")).scalar())
-    popular = owned.select("user_name", F.explode(F.slice(order, 1, F.col("owned") + n)).alias("product_id"),
-                           F.lit(0.0).alias("own"))
+    popular = history.select("user_name", F.explode(F.slice(order, 1, F.col("owned").cast("int") + n)).alias("product_id"),
+                             F.lit(0).cast("long").alias("own"))
     cand = own.unionByName(popular).groupBy("user_name", "product_id").agg(F.max("own").alias("own"))
-    scored = cand.join(popularity, "product_id", "left").na.fill(0.0, ["popularity"]).withColumn(
-        "score", (1 - personal) * F.col("popularity") + personal * F.col("own"))
+    scored = cand.join(popularity, "product_id").join(history.select("user_name", "orders"), "user_name").withColumn(
+        "score", (F.col("own") + prior_orders * F.col("popularity")) / (F.col("orders") + prior_orders))
     w = Window.partitionBy("user_name").orderBy(F.col("score").desc(), F.col("product_id"))
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select("user_name", F.col("rank").cast("int"), "product_id", "score")

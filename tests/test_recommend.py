@@ -47,6 +47,8 @@ def test_recommendations_beat_nothing_and_match_popularity(spark, sf001):
     assert users > 100
     assert hits / users >= pop_hits / users - 0.01
     assert hits / users > 0.2
+    lists = recs.groupBy("user_name").agg(F.sort_array(F.collect_set("product_id")).alias("p"))
+    assert lists.select("p").distinct().count() > 100
 
 
 def test_recommendations_equal_scoring_every_product(spark):
@@ -73,12 +75,11 @@ def test_recommendations_equal_scoring_every_product(spark):
         baskets.setdefault(product, set()).add(order)
     pop = {p: len(o) / n_orders for p, o in baskets.items()}
     buyer = {o: usr for o, usr, *_ in heads}
-    strength = {}
+    own = {}
     for order, product, *_ in units:
-        key = (buyer[order], product)
-        strength[key] = strength.get(key, 0) + 1
-    for user in {usr for usr, _ in strength}:
-        total = sum(v for (usr, _), v in strength.items() if usr == user)
-        scores = {p: 0.95 * pop[p] + 0.05 * strength.get((user, p), 0) / total for p in pop}
+        own.setdefault(buyer[order], {}).setdefault(product, set()).add(order)
+    for user, products in own.items():
+        orders = len(set().union(*products.values()))
+        scores = {p: (len(products.get(p, ())) + 20 * pop[p]) / (orders + 20) for p in pop}
         want = sorted(scores, key=lambda p: (-scores[p], p))[:5]
         assert [p for _, p in sorted(got[user])] == want, user
