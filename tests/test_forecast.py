@@ -1,4 +1,4 @@
-"""The weekday forecast beats a flat last-week-mean forecast on held-out days."""
+"""The forecast is no worse than last week's mean on held-out days."""
 
 import datetime as dt
 
@@ -22,5 +22,5 @@ def test_holdout_accuracy(spark, sf001):
             .groupBy("platform").agg(F.avg("orders").alias("m")).collect()}
     flat_err = sum(abs(flat[r.platform] - r.orders) for r in joined) / sum(r.orders for r in joined)
     assert err < 0.35
-    assert err <= flat_err * 1.25
+    assert err <= flat_err
     assert all(r.lower <= r.forecast_orders <= r.upper for r in fc.collect())
