@@ -41,14 +41,18 @@ def byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
     return {bytes(letters[c] for c in word): i for word, i in model["model"]["vocab"].items() if word not in special}
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, text_col: str = "text") -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, text_col: str = "text",
+                 with_ids: bool = True) -> DataFrame:
     """Tokenize every text and cut it into pieces of at most ``capacity``.
 
-    Returns the other columns of ``docs`` with piece (from 0), start, length
-    and ids (unsigned 32-bit little-endian).  A document's ids end with
-    END_OF_TEXT.  Only its first piece may be shorter than the capacity.
+    Returns the other columns of ``docs`` with piece (from 0), start, length,
+    ids_crc32 and, if wanted, ids (unsigned 32-bit little-endian).  A document's
+    ids end with END_OF_TEXT.  Only its first piece may be shorter than the
+    capacity.
     """
-    keep = [c for c in docs.columns if c not in (text_col, "piece", "start", "length", "ids")]
+    new = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
+    new |= {"ids": pa.binary()} if with_ids else {}
+    keep = [c for c in docs.columns if c not in (text_col, "ids", *new)]
     with open(tokenizer_file, encoding="utf-8") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(byte_ranks(f.read()))  # bounded by the vocabulary
 
@@ -58,22 +62,23 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
         encode = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={}).encode_ordinary
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                part, rows, out = batch.slice(at, 500), [], ([], [], [], [])
+                part, rows, out = batch.slice(at, 500), [], [[] for _ in new]
                 for i, text in enumerate(part.column(part.num_columns - 1)):
                     ids = np.array([*encode(text.as_py()), END_OF_TEXT], dtype="<u4")
                     ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                     for piece, end in enumerate(ends):
                         start = max(0, end - capacity) if piece else 0
                         rows.append(i)
-                        for column, value in zip(out, (piece, start, end - start, ids[start:end].tobytes())):
+                        cut_ids = ids[start:end].tobytes()
+                        for column, value in zip(out, (piece, start, end - start, zlib.crc32(cut_ids), cut_ids)):
                             column.append(value)
                 kept = [c.take(pa.array(rows, pa.int64())) for c in part.columns[:-1]]
-                new = [pa.array(v, t) for v, t in zip(out, (pa.int32(), pa.int64(), pa.int64(), pa.binary()))]
-                yield pa.RecordBatch.from_arrays([*kept, *new], [*keep, "piece", "start", "length", "ids"])
+                made = [pa.array(v, t) for v, t in zip(out, new.values())]
+                yield pa.RecordBatch.from_arrays([*kept, *made], [*keep, *new])
 
     schema = "".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}, " for f in docs.select(*keep).schema)
     return docs.select(*keep, text_of(text_col).alias("tokenized_text")).mapInArrow(
-        cut, schema + "piece int, start long, length long, ids binary")
+        cut, schema + "piece int, start long, length long, ids_crc32 long" + (", ids binary" if with_ids else ""))
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[list[list[int]], list[int]]:
@@ -184,14 +189,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
     the end mark.  Repeated rows are packed as documents of their own.  An
     empty table gives an empty result.
     """
-    def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = pa.array([zlib.crc32(i.as_buffer()) for i in batch.column(batch.num_columns - 1)], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], sums], [*batch.schema.names[:-1], "ids_crc32"])
-
-    pieces = token_pieces(docs, tokenizer_file, capacity, text_col)
-    schema = "".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}, " for f in pieces.drop("ids").schema)
-    return pack_pieces(settle(pieces.mapInArrow(checked, schema + "ids_crc32 long")), capacity)
+    return pack_pieces(settle(token_pieces(docs, tokenizer_file, capacity, text_col, with_ids=False)), capacity)
 
 
 def tokenizer_path(folder: str | None = None) -> str:
