@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import order_key, read_documents, settle, text_of
+from .common import free_name, order_key, read_documents, settle, text_of
 
 CAPACITY = 2048
 END_OF_TEXT = 0
@@ -41,18 +41,15 @@ def byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
     return {bytes(letters[c] for c in word): i for word, i in model["model"]["vocab"].items() if word not in special}
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, text_col: str = "text",
-                 with_ids: bool = True) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, text_col: str = "text") -> DataFrame:
     """Tokenize every text and cut it into pieces of at most ``capacity``.
 
     Returns the other columns of ``docs`` with piece (from 0), start, length,
-    ids_crc32 and, if wanted, ids (unsigned 32-bit little-endian).  A document's
-    ids end with END_OF_TEXT.  Only its first piece may be shorter than the
-    capacity.
+    ids_crc32 and ids (unsigned 32-bit little-endian).  A document's ids end
+    with END_OF_TEXT.  Only its first piece may be shorter than the capacity.
     """
-    new = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
-    new |= {"ids": pa.binary()} if with_ids else {}
-    keep = [c for c in docs.columns if c not in (text_col, "ids", *new)]
+    new = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(), "ids": pa.binary()}
+    keep = [c for c in docs.columns if c not in (text_col, *new)]
     with open(tokenizer_file, encoding="utf-8") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(byte_ranks(f.read()))  # bounded by the vocabulary
 
@@ -78,7 +75,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
 
     schema = "".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}, " for f in docs.select(*keep).schema)
     return docs.select(*keep, text_of(text_col).alias("tokenized_text")).mapInArrow(
-        cut, schema + "piece int, start long, length long, ids_crc32 long" + (", ids binary" if with_ids else ""))
+        cut, schema + "piece int, start long, length long, ids_crc32 long, ids binary")
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[list[list[int]], list[int]]:
@@ -160,9 +157,13 @@ def local_search(lengths: np.ndarray, capacity: int, bins: list[list[int]], free
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add sequence_id and offset to settled ``pieces`` with a length of 1 to
-    ``capacity``.  Sequences hold no gap."""
+    ``capacity``.  Sequences hold no gap.  Only lengths are gathered to be
+    packed; the other columns are joined to their places afterwards."""
     groups = max(1, -(-pieces.count() // group_pieces))
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    key = free_name(pieces, "piece_key")
+    spread = F.floor(order_key(*[c for c in columns if c != "ids"]) % groups).cast("long")
+    keyed = pieces.select(*columns, F.monotonically_increasing_id().alias(key))
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         lengths = rows["length"].to_numpy()
@@ -173,23 +174,23 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
             sequence[items] = number
             offset[items] = np.cumsum([0, *lengths[items[:-1]]])
         first = int(rows["piece_group"].iloc[0]) << 32
-        return rows[columns].assign(sequence_id=first + sequence, offset=offset)
+        return rows[[key]].assign(sequence_id=first + sequence, offset=offset)
 
-    spread = F.floor(order_key(*[c for c in columns if c != "ids"]) % groups).cast("long")
-    schema = "".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}, " for f in pieces.select(*columns).schema)
-    return (pieces.select(*columns, spread.alias("piece_group")).groupBy("piece_group")
-                  .applyInPandas(pack, schema + "sequence_id long, offset long"))
+    places = (keyed.select(key, "length", spread.alias("piece_group")).groupBy("piece_group")
+                   .applyInPandas(pack, f"{key} long, sequence_id long, offset long"))
+    return keyed.join(places, key).drop(key)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, text_col: str = "text") -> DataFrame:
     """Place all documents in sequences of at most ``capacity`` tokens.
 
     Returns, per piece, the other columns of ``docs`` with piece, start,
-    length, ids_crc32, sequence_id and offset.  Null and empty texts hold only
-    the end mark.  Repeated rows are packed as documents of their own.  An
-    empty table gives an empty result.
+    length, ids_crc32, ids, sequence_id and offset.  The ids of a sequence's
+    pieces, in the order of offset, are the sequence.  Null and empty texts
+    hold only the end mark.  Repeated rows are packed as documents of their
+    own.  An empty table gives an empty result.
     """
-    return pack_pieces(settle(token_pieces(docs, tokenizer_file, capacity, text_col, with_ids=False)), capacity)
+    return pack_pieces(settle(token_pieces(docs, tokenizer_file, capacity, text_col)), capacity)
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -198,7 +199,8 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
+    """The places of all documents in sequences of 2048 tokens, with checksums
+    instead of ids."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     return pack_documents(docs, tokenizer_path()).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

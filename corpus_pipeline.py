@@ -44,7 +44,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of a document in a training sequence."""
+    """The token ids of every piece of a document and its place in a training
+    sequence."""
     return pack_documents(docs, tokenizer_path())
 
 

@@ -3,8 +3,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cartpulse.llm.packing import best_fit, local_search, pack_documents, tokenizer_path
 
 from .conftest import SCHEMA, frame
@@ -19,7 +21,7 @@ def test_pieces_hold_the_tokenizers_ids_without_gaps(spark, odd_texts):
     ends, places = defaultdict(int), defaultdict(list)
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
         ids = want[r.doc_id][r.start:r.start + r.length]
-        assert r.start == ends[r.doc_id] and r.ids_crc32 == zlib.crc32(ids.tobytes())
+        assert r.start == ends[r.doc_id] and r.ids_crc32 == zlib.crc32(ids.tobytes()) and r.ids == ids.tobytes()
         assert r.piece == 0 or r.length == 512
         ends[r.doc_id] += r.length
         places[r.sequence_id].append((r.offset, r.length))
@@ -32,6 +34,18 @@ def test_pieces_hold_the_tokenizers_ids_without_gaps(spark, odd_texts):
         assert at <= 512
 
 
+def test_packing_stage_ends_in_training_sequences(spark):
+    """Repeated ids with different texts, as a mix of sources has them."""
+    texts = ["one two three", "four five " * 700, "six"]
+    docs = frame(spark, texts).withColumn("doc_id", F.lit(1))
+    rows = corpus_pipeline.pack(spark, docs, "").collect()
+    sequences = defaultdict(bytes)
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        sequences[r.sequence_id] += r.ids
+    text = Tokenizer.from_file(tokenizer_path()).decode(np.frombuffer(b"".join(sequences.values()), "<u4"))
+    assert sorted(text.split("!")) == ["", *sorted(texts)]  # the end mark is read as "!"
+
+
 @pytest.mark.parametrize("low,high", [(1, 100), (20, 60), (45, 55), (34, 100)])
 def test_local_search_never_needs_more_sequences(low, high):
     lengths = np.random.default_rng(low).integers(low, high, 400)
