@@ -31,14 +31,15 @@ GROUP_PIECES = 16_384
 SPLIT = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
-def byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
+def byte_ranks(tokenizer_json: str) -> tuple[dict[bytes, int], dict[str, int]]:
     """The vocabulary of a byte-level BPE tokenizer file as ranks of byte
-    strings.  Ids must follow the order of merges."""
+    strings, and its added tokens, which are read as one id wherever a text
+    holds them.  Ids must follow the order of merges."""
     model = json.loads(tokenizer_json)
-    special = {t["content"] for t in model["added_tokens"]}
+    special = {t["content"]: t["id"] for t in model["added_tokens"]}
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
-    return {bytes(letters[c] for c in word): i for word, i in model["model"]["vocab"].items() if word not in special}
+    return {bytes(letters[c] for c in word): i for word, i in model["model"]["vocab"].items() if word not in special}, special
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, text_col: str = "text") -> DataFrame:
@@ -51,17 +52,18 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     new = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(), "ids": pa.binary()}
     keep = [c for c in docs.columns if c not in (text_col, *new)]
     with open(tokenizer_file, encoding="utf-8") as f:
-        ranks = docs.sparkSession.sparkContext.broadcast(byte_ranks(f.read()))  # bounded by the vocabulary
+        vocabulary = docs.sparkSession.sparkContext.broadcast(byte_ranks(f.read()))  # bounded by the vocabulary
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
-        encode = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={}).encode_ordinary
+        ranks, special = vocabulary.value
+        encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part, rows, out = batch.slice(at, 500), [], [[] for _ in new]
                 for i, text in enumerate(part.column(part.num_columns - 1)):
-                    ids = np.array([*encode(text.as_py()), END_OF_TEXT], dtype="<u4")
+                    ids = np.array([*encoding.encode(text.as_py(), allowed_special="all"), END_OF_TEXT], dtype="<u4")
                     ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                     for piece, end in enumerate(ends):
                         start = max(0, end - capacity) if piece else 0

@@ -13,9 +13,8 @@ from .conftest import SCHEMA, frame
 
 
 def test_pieces_hold_the_tokenizers_ids_without_gaps(spark, odd_texts):
-    texts = odd_texts + ["it's  we'll \n\n  x<|endoftext|>y ", "naïve 東京 123,456 ---"]
+    texts = odd_texts + ["it's  we'll \n\n  x<|endoftext|>y ", "a \n<|endoftext|><|endoftext|> b <|endoftext", "naïve 東京 123,456 ---"]
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    tokenizer.encode_special_tokens = True
     want = [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for t in texts]
     rows = pack_documents(frame(spark, texts), tokenizer_path(), capacity=512).collect()
     ends, places = defaultdict(int), defaultdict(list)
