@@ -1,13 +1,15 @@
 """Join documents whose sets of five-word shingles are at least 0.8 alike.
 
 Similar texts share MinHash values.  Texts that agree on all values of a band
-meet in a bucket, where each is paired with one leader.  The pairs' values are
-compared a few at a time, and a pair is dropped as soon as the probability
-that it reaches the threshold, given the matches so far, is below a tolerance.
-What the remaining pairs connect is verified exactly, text against text.
-
-Leaders differ from band to band.  Two texts that are 0.8 alike share ten of
-the 32 bands on average and none in three cases of a million.
+meet in a bucket.  Pairs are compared by their values, a few at a time, and a
+pair is dropped as soon as the probability that it reaches the threshold, given
+the matches so far, is below a tolerance.  What the remaining pairs connect is
+verified exactly, text against text.
+
+In a bucket, each text is first paired with one leader, which connects large
+groups of similar texts at little cost.  Then all texts of the bucket that are
+not connected yet are compared with each other.  Two texts that are 0.8 alike
+share ten of the 32 bands on average and none in three cases of a million.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ STEP = 32  # values compared at a time
 TOLERANCE = 1e-5
 BLOCK = 512  # texts compared with each other at a time
 TASK_TEXTS = 2_000
+SKETCH_BLOCK = 2_048  # sketches compared with each other at a time
+STRIP = 128
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -56,6 +60,11 @@ def least_matches(seen: int, threshold: float = THRESHOLD, tolerance: float = TO
     return seen
 
 
+def pruning_steps() -> list[tuple[int, int]]:
+    """After how many values a pair is looked at, and the matches it needs."""
+    return [(k, least_matches(k)) for k in range(STEP, BANDS * ROWS + 1, STEP)]
+
+
 def signatures(words: DataFrame) -> DataFrame:
     """MinHash every text.  ``words`` ends with the column words (hashes);
     it is replaced by bands (a bucket per band) and sketch (a byte per value)."""
@@ -90,7 +99,7 @@ def signatures(words: DataFrame) -> DataFrame:
 
 def prune(pairs: DataFrame) -> DataFrame:
     """Keep the pairs (a, b, sketch_a, sketch_b) that may reach the threshold."""
-    steps = [(k, least_matches(k)) for k in range(STEP, BANDS * ROWS + 1, STEP)]
+    steps = pruning_steps()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,6 +114,65 @@ def prune(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(compare, "a long, b long")
 
 
+def join_roots(roots: np.ndarray, sketches: np.ndarray, one: np.ndarray, two: np.ndarray,
+               steps: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Compare the texts at the places ``one`` with those at ``two`` unless
+    they have the same root.  Returns pairs of roots that connect what all
+    pairs that may reach the threshold connect, fewer than there are roots."""
+    names, code = np.unique(roots, return_inverse=True)
+    label, values = np.arange(len(names)), np.ascontiguousarray(sketches.T)
+    one = one[np.argsort(code[one], kind="stable")]  # a large group then fills whole strips
+    for at in range(0, len(one), STRIP):
+        rows = one[at:at + STRIP]
+        mine = label[code[rows]]
+        others = two if mine.min() < mine.max() else two[label[code[two]] != mine[0]]
+        left = mine[:, None] != label[code[others]]
+        matches = np.zeros(left.shape, dtype=np.uint8)
+        for seen, least in steps:
+            if not left.any():
+                break
+            for k in range(seen - STEP, seen):
+                matches += (values[k, rows][:, None] == values[k, others]).view(np.uint8)
+            left &= matches >= least
+        a, b = np.nonzero(left)
+        a, b = code[rows[a]], code[others[b]]
+        while (label[a] != label[b]).any():
+            np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
+            while (label != label[label]).any():
+                label = label[label]
+    moved = label != np.arange(len(names))
+    return names[moved], names[label[moved]]
+
+
+def compare_buckets(shared: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Compare all texts that share a bucket and are in different groups.
+
+    ``shared``: band, n (texts in the bucket), node; ``groups``: node, root;
+    ``sketches``: node, sketch.  Returns edges (a, b) between roots.
+    """
+    placed = (shared.where("n > 2").select("band", "n", "node").join(groups, "node", "left")
+                    .withColumn("root", F.coalesce("root", "node")))
+    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
+    members = settle(placed.join(mixed, "band").withColumn("blocks", F.ceil(F.col("n") / SKETCH_BLOCK).cast("int"))
+                           .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
+    tasks = max(1, members.count() // TASK_TEXTS)
+    blocked = (members.withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("band"), F.lit(tasks))).otherwise(F.col("band")))
+                      .join(sketches, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                      .select("task", "band", "root", "sketch", "block", F.least("block", "other").alias("block_a"),
+                              F.greatest("block", "other").alias("block_b")))
+    steps = pruning_steps()
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        out, one, two = [], rows["block_a"].iloc[0], rows["block_b"].iloc[0]
+        for _, group in rows.groupby("band", sort=False):
+            table = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(len(group), -1)
+            block = group["block"].to_numpy()
+            out.append(join_roots(group["root"].to_numpy(), table, np.flatnonzero(block == one), np.flatnonzero(block == two), steps))
+        return pd.DataFrame({"a": np.concatenate([a for a, _ in out]), "b": np.concatenate([b for _, b in out])})
+
+    return blocked.groupBy("task", "block_a", "block_b").applyInPandas(compare, "a long, b long")
+
+
 def links_among(sets: list[np.ndarray], threshold: float = THRESHOLD) -> np.ndarray:
     """Which of these shingle sets (sorted, without repeats) are alike."""
     sizes = np.array([len(s) for s in sets], dtype=np.float32)
@@ -173,13 +241,16 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
 
     buckets = unique.select("node", F.explode("bands").alias("band"))
     leaders = (buckets.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min_by("node", F.xxhash64("node", "band")).alias("leader"))
-                      .where("n > 1").select("band", "leader"))
-    pairs = (buckets.join(leaders, "band").where("node <> leader")
-                    .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
+                      .where("n > 1"))
+    shared = settle(buckets.join(leaders, "band"))
+    pairs = (shared.where("node <> leader")
+                   .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
     sketches = signed.select("node", "sketch")
     candidates = prune(pairs.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a")), "a")
                             .join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b")), "b"))
-    groups = settle(connected_components(candidates))
+    led = settle(connected_components(candidates))
+    more = compare_buckets(shared, led, sketches)
+    groups = settle(connected_components(led.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(more)))
 
     sizes = groups.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     tasks = max(1, groups.count() // TASK_TEXTS)

@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from cartpulse.llm.near_duplicates import least_matches, near_duplicates, without_near_duplicates
+from cartpulse.llm.near_duplicates import join_roots, least_matches, near_duplicates, pruning_steps, without_near_duplicates
 
 from .conftest import SCHEMA, frame
 
@@ -49,6 +49,34 @@ def test_large_group_is_compared_in_blocks(spark):
     assert sum(r.kept for r in rows) == 1
 
 
+def test_links_among_many_texts_with_shared_passages(spark):
+    """Two texts of each theme share nine passages of ten; 1000 others hold seven
+    each and are like no other text."""
+    rng, texts = random.Random(5), []
+    passage = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(20))
+    for _ in range(4):
+        common = [passage() for _ in range(10)]
+        for held in [range(9), range(9), *(rng.sample(range(10), 7) for _ in range(1000))]:
+            texts.append(" ".join(c if k in held else passage() for k, c in enumerate(common)))
+    links = {r.doc_id: r.n_links for r in near_duplicates(frame(spark, texts)).collect()}
+    assert [i for i, n in links.items() if n] == [i for i in links if i % 1002 < 2]
+
+
+def test_joined_roots_equal_comparing_all_pairs():
+    rng = np.random.default_rng(2)
+    kinds = rng.integers(0, 256, (40, 160), dtype=np.uint8)
+    kind = rng.integers(0, 40, 500)
+    roots = np.where(kind == 0, np.argmax(kind == 0), np.arange(500))  # one large group is connected already
+    one, two = np.arange(300), np.arange(300, 500)
+    pairs = [join_roots(roots, kinds[kind], *sides, pruning_steps()) for sides in ((one, one), (one, two), (two, two))]
+    label = np.arange(500)
+    for a, b in ((a, b) for ends in pairs for a, b in zip(*ends)):
+        label[label == label[a]] = label[b]
+    label = label[roots]
+    assert all((label[i] == label[j]) == (kind[i] == kind[j]) for i in range(500) for j in range(i))
+    assert sum(len(a) for a, _ in pairs) < 3 * 500
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     rng = np.random.default_rng(1)
     for seen in (32, 96, 160):
