@@ -2,7 +2,8 @@
 
 A lexicon of abusive words and word stems is learned from labelled documents.
 It is stored as a trie, and a Levenshtein automaton runs over the trie, so
-that words with one misspelled letter are found too.  The words around a hit
+that words with one misspelled letter are found too, also if a digit or symbol
+stands in for it.  The words around a hit
 tell abuse, which comes in clusters, from quotation.  A logistic model turns
 what was found in a text into a score.
 """
@@ -11,8 +12,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -34,6 +37,10 @@ STEM_CHARS = range(4, 8)
 WINDOW_WORDS = 12
 QUOTE_CHARS = 40
 LETTERS = r"[^\W\d_]+"
+# A digit or symbol, the letters after it and those before it, if any.  An
+# apostrophe is part of correct words.
+DISGUISED = r"(?<![^\W\d_])(?=([^\W\d_]*+(?:[^\w\s'’]|[\d_])[^\W\d_]++))"
+CACHED_WORDS, CACHED_CHARS = 100_000, 50
 
 
 class Automaton(dict):
@@ -42,13 +49,18 @@ class Automaton(dict):
     A state maps a letter to the next state, which is made when first needed;
     ``None`` means that no term can match any more.  ``value`` is the weight of
     the best term that matches here.  Terms that end in ``*`` are stems and
-    match any continuation.  The first letter must be right.
+    match any continuation.  An edit halves the weight, one at the first letter
+    quarters it, since it often leads to another correct word.
     """
 
+    FACTORS = {0: 1.0, 1: 0.5, 3: 0.25}
+
     def __init__(self, places: frozenset, trie: list, known: dict) -> None:
-        """places: (node of the trie, edits); trie: (children, weight, stem weight) by node."""
+        """places: (node of the trie, state), where state is 0 before an edit, 1 after
+        one, 3 after one at the first letter and 2 past a stem; trie: (children,
+        weight, stem weight) by node."""
         self.places, self.trie, self.known = places, trie, known
-        self.value = max((trie[n][2] if e == 2 else trie[n][1] * (0.5 if e else 1.0) for n, e in places), default=0.0)
+        self.value = max((trie[n][2] if e == 2 else trie[n][1] * self.FACTORS[e] for n, e in places), default=0.0)
         # The last letter may be left out.
         self.value = max([self.value, *(trie[c][1] / 2 for n, e in places if n and e == 0 for c in trie[n][0].values())])
 
@@ -61,12 +73,13 @@ class Automaton(dict):
             children = self.trie[node][0]
             if letter in children:
                 places.add((children[letter], edits))
-            if edits == 0 and node:
-                places.add((node, 1))  # a letter too many
+            if edits == 0:
+                edited = 1 if node else 3
+                places.add((node, edited))  # a letter too many
                 for child in children.values():
-                    places.add((child, 1))  # a wrong letter
+                    places.add((child, edited))  # a wrong letter
                     if letter in self.trie[child][0]:
-                        places.add((self.trie[child][0][letter], 1))  # a letter left out
+                        places.add((self.trie[child][0][letter], edited))  # a letter left out
         places |= {(n, 2) for n, e in places if e == 0 and self.trie[n][2]}
         key = frozenset(places)
         if key and key not in self.known:
@@ -90,24 +103,32 @@ class Automaton(dict):
 
 def text_features(lexicon: dict[str, float]) -> Callable[[str], list[float]]:
     """A function from a text to what it shows of the lexicon."""
-    start, letters = Automaton.of(lexicon), re.compile(LETTERS)
+    start, letters, disguised = Automaton.of(lexicon), re.compile(LETTERS), re.compile(DISGUISED)
     quotes = re.compile("[\"“”„«»]")
 
+    def look_up(word: str) -> float:
+        state = start
+        for letter in word:
+            state = state[letter]
+            if state is None:
+                return 0.0
+        return state.value
+
+    cached = lru_cache(CACHED_WORDS)(look_up)
+    value_of = lambda word: cached(word) if len(word) <= CACHED_CHARS else look_up(word)
+
     def features(text: str) -> list[float]:
         text = text.lower()
-        words, hits = letters.findall(text), []
-        for i, word in enumerate(words):
-            state = start
-            for letter in word:
-                state = state[letter]
-                if state is None:
-                    break
-            else:
-                if state.value:
-                    hits.append((i, state.value))
+        words = letters.findall(text)
+        found = {i: value for i, word in enumerate(words) if (value := value_of(word))}
+        covert = [(m.start(), value) for m in disguised.finditer(text) if (value := value_of(m[1]))]
         total = spread = most = 0.0
-        if hits:
+        if found or covert:
             spans = [m.span() for m in letters.finditer(text)]
+            for at, value in covert:
+                i = bisect_left(spans, (at, 0))
+                found[i] = max(value, found.get(i, 0.0))
+            hits = sorted(found.items())
             first, near = 0, 0.0
             for k, (i, value) in enumerate(hits):
                 s, e = spans[i]
@@ -120,7 +141,7 @@ def text_features(lexicon: dict[str, float]) -> Callable[[str], list[float]]:
                     first += 1
                 total, most = total + value, max(most, near)
             spread = 100 * total / len(words)
-        return [math.log1p(total), math.log1p(spread), math.log1p(most), math.log1p(len(words)), float(bool(hits))]
+        return [math.log1p(total), math.log1p(spread), math.log1p(most), math.log1p(len(words)), float(bool(found))]
 
     return features
 
