@@ -41,10 +41,15 @@ def _running_leaders(n: int):
 
 def top_products_series(order_feed: DataFrame, every_seconds: int = 30, n: int = LEADERS) -> DataFrame:
     recs = distinct_records(parse_order_lines(order_feed, 2, keep=["topic", "partition", "offset", "timestamp"]))
-    width = F.expr(f"INTERVAL {every_seconds} SECONDS")
     recs = recs.select(utc_day("timestamp").alias("d"), floor_to("timestamp", every_seconds).alias("ws"),
                        F.col("product_id").alias("productid"))
-    per_window = recs.groupBy("d", "ws", "productid").agg(F.count(F.lit(1)).alias("n"))
+    return running_leaders(recs.groupBy("d", "ws", "productid").agg(F.count(F.lit(1)).alias("n")), every_seconds, n)
+
+
+def running_leaders(per_window: DataFrame, every_seconds: int = 30, n: int = LEADERS) -> DataFrame:
+    """The best sellers since midnight at each window end, from the units ``n``
+    of each day ``d``, window start ``ws`` and productid."""
+    width = F.expr(f"INTERVAL {every_seconds} SECONDS")
     running = Window.partitionBy("d", "productid").orderBy("ws").rowsBetween(Window.unboundedPreceding, 0)
     updates = per_window.select("d", (F.col("ws") + width).alias("window_end"), "productid", F.sum("n").over(running).alias("sells"))
     best = top_k(updates, ["d", "window_end"], [F.desc("sells"), F.col("productid")], n)

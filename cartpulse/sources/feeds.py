@@ -86,13 +86,3 @@ def kafka_feed(spark: SparkSession, bootstrap_servers: str, topics: str,
     return raw.select(F.col("key").cast("string").alias("key"),
                       F.col("value").cast("string").alias("value"),
                       "topic", "partition", "offset", "timestamp")
-
-
-def dedup_stream(df: DataFrame, lateness: str) -> DataFrame:
-    """Drop redelivered records of a stream.
-
-    State holds each record key until the watermark passes its timestamp plus
-    ``lateness``; with the RocksDB state store the keys spread over executors.
-    """
-    return (df.withWatermark("timestamp", lateness)
-              .dropDuplicatesWithinWatermark(RECORD_KEY))

@@ -46,6 +46,7 @@ TABLES = {
     "order_feed": FEED,
     "app_feed": FEED,
     "host_feed": FEED,
+    "client_feed": FEED,
 }
 
 # Topic of each feed.
@@ -53,4 +54,5 @@ FEED_TOPICS = {
     "order_feed": ("order_items",),
     "app_feed": ("user_login", "user_register"),
     "host_feed": ("host_metrics",),
+    "client_feed": ("order_client", "user_client"),
 }

@@ -59,12 +59,19 @@ class ReportStore:
            .partitionBy(day_col, "batch")
            .parquet(self.path(metric)))
 
-    def read(self, spark: SparkSession, metric: str, schema: str | None = None) -> DataFrame:
-        """All documents of a metric.  With ``schema`` (the documents' columns
-        including ``day`` and ``batch``), a metric without documents yet reads
-        as an empty DataFrame instead of failing."""
-        if schema is not None and not self.has_documents(spark, metric):
-            return spark.createDataFrame([], schema)
+    def read(self, spark: SparkSession, metric: str, schema: str | None = None,
+             days: list[int] | None = None) -> DataFrame:
+        """All documents of a metric, or those of some days, whose folders alone
+        are then listed.  With ``schema`` (the documents' columns including
+        ``day`` and ``batch``), a metric without documents yet reads as an empty
+        DataFrame instead of failing."""
+        if schema is not None:
+            root = self.path(metric)
+            paths = [root] if days is None else [f"{root}/day={d}" for d in sorted(days)]
+            paths = [p for p in paths if path_exists(spark, p)]
+            if not paths:
+                return spark.createDataFrame([], schema)
+            return spark.read.schema(schema).option("basePath", root).parquet(*paths)
         df = spark.read.parquet(self.path(metric))
         if "day" in df.columns:
             df = df.withColumn("day", F.col("day").cast("bigint"))

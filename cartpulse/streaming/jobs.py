@@ -1,12 +1,12 @@
 """Live jobs: registrations, active users, order totals, best sellers and
 host metrics, read from the feeds as streams.
 
-Each ``*_stream`` function builds the streaming plan; each ``run_*`` starts it
-with a checkpoint and writes its documents; each ``read_*`` reads the
-documents back.  Record time is the record's timestamp, windows are aligned
-to the Unix epoch, and late records count in their own window for as long as
-the watermark allows (``lateness``).  Running counts since UTC midnight are
-keyed by a one-day window, so the watermark evicts closed days.
+A job hands every record to a function that reduces a micro-batch to rows which
+can be added up later (counts, sums, the users or orders of an interval), and
+appends them under metric, day and batch.  Readers add them up.  So streams hold
+no state: a record counts in its own interval and UTC day however late it
+arrives, and only the keys of counted records are looked up, day by day.  Each
+``run_*`` starts a job and each ``read_*`` reads its results.
 """
 
 from __future__ import annotations
@@ -14,22 +14,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import day_key, utc_day
-from ..operators.aggregates import mean_by_host
+from ..functions.time import day_key, floor_to, utc_day
 from ..operators.joins import MONEY, broadcast_if_small, price_sums, with_price
 from ..operators.parsing import (filter_successful_logins, filter_successful_registrations,
                                  parse_host_metrics, parse_login_log, parse_order_lines,
                                  parse_registration_log)
-from ..operators.ranking import SLOT_NAMES, top_k_slots
-from ..sources.feeds import RECORD_KEY, dedup_stream, feed_files, stream_feed
+from ..operators.ranking import SLOT_NAMES, top_k, top_k_slots
+from ..sources.feeds import RECORD_KEY, feed_files, stream_feed
 from ..sources.store import ReportStore
 from ..sources.tables import read_table
 from .runner import StreamJob
 
-# How late a record may arrive and still count: by default, however late.
-# State is kept this long after event time, so a job that runs for months over
-# a large feed should be given a limit; records beyond it are not counted.
-LATENESS = "36500 days"
 HOST_METRICS = {"cpu": ("realtime_cpu", ["cpuPercent"]),
                 "memory": ("realtime_memory", ["freeMemory", "usedMemory", "memoryPercent"]),
                 "disk": ("realtime_diskio", ["tps", "rtps", "wtps"]),
@@ -40,115 +35,111 @@ HOST_GAUGE_NAMES = {"cpuPercent": "cpu_percent", "freeMemory": "free_memory", "u
 HOST_FAMILY_OUT = {"cpu": "cpu", "memory": "memory", "disk": "diskio", "network": "netio"}
 
 
-def local_day_window(ts: str, utc_offset_hours: int = 0):
-    """One-day windows starting at local midnight of a fixed UTC offset, and
-    the local day of such a window's start as a yyyyMMdd number.  The window
-    stays on the watermarked column, so closed days are evicted."""
-    start = f"{(-utc_offset_hours) % 24} hours"
-    return F.window(ts, "1 day", startTime=start)
+def windows(seconds: int) -> list[F.Column]:
+    """Start and end of the record's interval, aligned to the Unix epoch."""
+    start = floor_to("timestamp", seconds)
+    return [start.alias("window_start"), (start + F.expr(f"INTERVAL {seconds} SECONDS")).alias("window_end")]
 
 
-def local_day_key(window_start: F.Column, utc_offset_hours: int = 0) -> F.Column:
-    return day_key(utc_day(window_start + F.expr(f"INTERVAL {utc_offset_hours} HOURS")))
+def local_day(ts: str, utc_offset_hours: int = 0) -> F.Column:
+    """The calendar day (yyyyMMdd) of a timestamp at a fixed offset from UTC."""
+    return day_key(utc_day(F.col(ts) + F.expr(f"INTERVAL {utc_offset_hours} HOURS")))
 
 
-def _window_cols(name: str = "w") -> list:
-    return [F.col(f"{name}.start").alias("window_start"), F.col(f"{name}.end").alias("window_end")]
-
-
-def _with_day(df: DataFrame, ts: str = "window_start") -> DataFrame:
-    return df.withColumn("day", day_key(utc_day(ts)))
+# ---------------------------------------------------------- registrations
+REGISTRATIONS = "window_start timestamp, window_end timestamp, regCnt bigint, day bigint, batch bigint"
 
 
-# ---------------------------------------------------------- registrations
-def registration_stream(feed: DataFrame, every: str = "10 seconds", lateness: str = LATENESS) -> DataFrame:
-    """Accepted registration lines per window; each record once."""
-    recs = dedup_stream(feed.where(F.col("topic") == "user_register"), lateness)
-    ok = filter_successful_registrations(parse_registration_log(recs, keep=["timestamp"]))
-    agg = ok.groupBy(F.window("timestamp", every).alias("w")).agg(F.count(F.lit(1)).alias("regCnt"))
-    return agg.select(*_window_cols(), "regCnt")
+def registration_counts(records: DataFrame, every_seconds: int = 10) -> DataFrame:
+    """Accepted registration lines per interval."""
+    ok = filter_successful_registrations(parse_registration_log(records.where(F.col("topic") == "user_register"), keep=["timestamp", "day"]))
+    return ok.groupBy(*windows(every_seconds), "day").agg(F.count(F.lit(1)).alias("regCnt"))
 
 
-def run_registrations(spark: SparkSession, job: StreamJob, feed: DataFrame, trigger: str | None = None,
-                      lateness: str = LATENESS):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        job.store.write_batch(_with_day(batch), "today_reg", batch_id)
-    return job.start(registration_stream(feed, lateness=lateness), sink, trigger)
+def run_registrations(spark: SparkSession, job: StreamJob, feed: DataFrame, trigger: str | None = None):
+    def write(records: DataFrame, batch_id: int, days: list[int]) -> None:
+        job.store.write_batch(registration_counts(records), "today_reg", batch_id)
+    return job.start_counting(feed.where(F.col("topic") == "user_register"), write, trigger)
 
 
-def read_registrations(spark: SparkSession, store: ReportStore) -> DataFrame:
-    schema = "window_start timestamp, window_end timestamp, regCnt bigint, day bigint, batch bigint"
-    return store.latest(spark, "today_reg", ["window_start"], schema=schema).select(
-        "window_start", "window_end", "regCnt")
+def read_registrations(spark: SparkSession, store: ReportStore, days: list[int] | None = None) -> DataFrame:
+    parts = store.read(spark, "today_reg", REGISTRATIONS, days)
+    return parts.groupBy("window_start", "window_end").agg(F.sum("regCnt").alias("regCnt"))
 
 
 # ------------------------------------------------------------ active users
-def active_users_stream(feed: DataFrame, lateness: str = LATENESS, utc_offset_hours: int = 0) -> DataFrame:
-    """Distinct successful-login users per day (UTC unless an offset is
-    given), updated as users appear.
+LOGINS = "window_end timestamp, user_name string, day bigint, batch bigint"
 
-    The (day, user) de-duplication is the only state that grows with users;
-    it is keyed by the day window so that closed days are evicted.  Redelivered
-    records repeat a (day, user) pair and need no separate treatment.
-    """
-    logins = parse_login_log(feed.where(F.col("topic") == "user_login"), keep=["timestamp"])
-    ok = filter_successful_logins(logins).withWatermark("timestamp", lateness)
-    days = ok.select(local_day_window("timestamp", utc_offset_hours).alias("d"), "user_name")
-    firsts = days.dropDuplicates(["d", "user_name"])
-    agg = firsts.groupBy("d").agg(F.count(F.lit(1)).alias("dau"))
-    return agg.select(local_day_key(F.col("d.start"), utc_offset_hours).alias("day"), "dau")
+
+def login_intervals(records: DataFrame, every_seconds: int = 10, utc_offset_hours: int = 0) -> DataFrame:
+    """The users with a successful login in each interval.  Repeated records
+    change nothing."""
+    logins = filter_successful_logins(parse_login_log(records.where(F.col("topic") == "user_login"), keep=["timestamp"]))
+    return logins.select(windows(every_seconds)[1], "user_name", local_day("timestamp", utc_offset_hours).alias("day")).distinct()
 
 
 def run_active_users(spark: SparkSession, job: StreamJob, feed: DataFrame, trigger: str | None = None,
-                     utc_offset_hours: int = 0, lateness: str = LATENESS):
+                     utc_offset_hours: int = 0):
+    """Write who logged in, and after every trigger the distinct users so far of
+    the days it touched, with the time of the newest login."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        job.store.write_batch(batch.select("day", "dau", F.current_timestamp().alias("time")), "today_dau", batch_id)
-    return job.start(active_users_stream(feed, lateness, utc_offset_hours), sink, trigger)
+        logins = login_intervals(batch, utc_offset_hours=utc_offset_hours).persist()
+        try:
+            job.store.write_batch(logins, "today_logins", batch_id)
+            days = [r.day for r in logins.select("day").distinct().collect()]  # few: the days of one batch
+            seen = job.store.read(spark, "today_logins", LOGINS, days)
+            users = seen.groupBy("day").agg(F.count_distinct("user_name").alias("dau"), F.max("window_end").alias("time"))
+            job.store.write_batch(users, "today_dau", batch_id)
+        finally:
+            logins.unpersist()
+    return job.start(feed.where(F.col("topic") == "user_login"), sink, trigger, "append")
 
 
 def read_active_users(spark: SparkSession, store: ReportStore) -> DataFrame:
-    latest = store.latest(spark, "today_dau", ["day"], schema="dau bigint, day bigint, batch bigint")
-    return latest.select(F.col("day").alias("date"), F.col("dau").cast("bigint"))
+    latest = store.latest(spark, "today_dau", ["day"], schema="dau bigint, time timestamp, day bigint, batch bigint")
+    return latest.select(F.col("day").alias("date"), "dau")
 
 
 # ------------------------------------------------------------ order totals
-def order_totals_stream(feed: DataFrame, lookup: DataFrame, every: str = "30 seconds",
-                        lateness: str = LATENESS) -> DataFrame:
-    """Per (window, order): money and lines of its accepted records.
+ORDERS = ("window_start timestamp, window_end timestamp, order_id string, money decimal(38,2), "
+          "lines bigint, day bigint, batch bigint")
+
 
-    Keeping one state row per (window, order) counts distinct orders exactly
-    without gathering a window's orders into one state value; the window
-    document sums its orders' rows.
+def order_intervals(records: DataFrame, lookup: DataFrame, every_seconds: int = 30) -> DataFrame:
+    """Money and accepted lines of each order in each interval.
+
+    One row per order counts distinct orders exactly without gathering an
+    interval's orders into one value.
     """
-    recs = dedup_stream(feed, lateness)
-    lines = parse_order_lines(recs, 3, keep=["timestamp"])
-    priced = with_price(lines, lookup)
-    agg = priced.groupBy(F.window("timestamp", every).alias("w"), "order_id").agg(
+    lines = parse_order_lines(records.where(F.col("topic") == "order_items"), 3, keep=["timestamp", "day"])
+    return with_price(lines, lookup).groupBy(*windows(every_seconds), "order_id", "day").agg(
         F.sum("money").cast(MONEY).alias("money"), F.count(F.lit(1)).alias("lines"))
-    return agg.select(*_window_cols(), "order_id", "money", "lines")
 
 
-def run_order_totals(spark: SparkSession, job: StreamJob, feed: DataFrame, prices: DataFrame,
-                     trigger: str | None = None, lateness: str = LATENESS):
-    """The price list is read once at start: its per-product sums are
-    checkpointed to the shared folder, and every micro-batch joins that
-    snapshot (broadcast after its size is checked) instead of rescanning the
-    price table."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        job.store.write_batch(_with_day(batch), "today_order_count", batch_id)
-    snapshot = price_sums(prices).checkpoint()
-    lookup = broadcast_if_small(snapshot)
-    return job.start(order_totals_stream(feed, lookup, lateness=lateness), sink, trigger)
+def price_snapshot(prices: DataFrame) -> DataFrame:
+    """The price list's sums per product as they are now, in the shared folder
+    (broadcast after their size is checked), so that micro-batches don't read
+    the price table again."""
+    return broadcast_if_small(price_sums(prices).checkpoint())
 
 
-def order_partials(spark: SparkSession, store: ReportStore) -> DataFrame:
-    schema = ("window_start timestamp, window_end timestamp, order_id string, money decimal(38,2), "
-              "lines bigint, day bigint, batch bigint")
-    return store.latest(spark, "today_order_count", ["window_start", "order_id"], schema=schema)
+def run_order_totals(spark: SparkSession, job: StreamJob, feed: DataFrame, prices: DataFrame, trigger: str | None = None):
+    """Prices are those at the start."""
+    lookup = price_snapshot(prices)
 
+    def write(records: DataFrame, batch_id: int, days: list[int]) -> None:
+        job.store.write_batch(order_intervals(records, lookup), "today_order_count", batch_id)
+    return job.start_counting(feed.where(F.col("topic") == "order_items"), write, trigger)
 
-def read_order_totals(spark: SparkSession, store: ReportStore) -> DataFrame:
-    parts = order_partials(spark, store)
+
+def order_partials(spark: SparkSession, store: ReportStore, days: list[int] | None = None) -> DataFrame:
+    parts = store.read(spark, "today_order_count", ORDERS, days)
+    return parts.groupBy("window_start", "window_end", "order_id").agg(
+        F.sum("money").cast(MONEY).alias("money"), F.sum("lines").alias("lines"))
+
+
+def read_order_totals(spark: SparkSession, store: ReportStore, days: list[int] | None = None) -> DataFrame:
+    parts = order_partials(spark, store, days)
     agg = parts.groupBy("window_start", "window_end").agg(
         F.count(F.lit(1)).alias("order_count"), F.sum("money").alias("money_sum"))
     return agg.select("window_start", "window_end", "order_count",
@@ -169,63 +160,65 @@ def read_running_revenue(spark: SparkSession, store: ReportStore) -> DataFrame:
 
 
 # ------------------------------------------------------------- best sellers
-def product_counts_stream(feed: DataFrame, lateness: str = LATENESS, utc_offset_hours: int = 0) -> DataFrame:
-    """Running units per product and day (UTC unless an offset is given);
-    each record once."""
-    recs = dedup_stream(feed, lateness)
-    lines = parse_order_lines(recs, 2, keep=["timestamp"])
-    agg = lines.groupBy(local_day_window("timestamp", utc_offset_hours).alias("d"), "product_id").agg(
-        F.count(F.lit(1)).alias("sells"))
-    return agg.select(local_day_key(F.col("d.start"), utc_offset_hours).alias("day"),
-                      F.col("product_id").alias("productid"), "sells")
-
-
-def next_leaders(previous: DataFrame, updates: DataFrame, n: int = 3) -> DataFrame:
-    """The top ``n`` per day after an update.
-
-    Counts only grow and the order (sells desc, productid asc) is total, so
-    the new top ``n`` lies within the previous top ``n`` and the products
-    updated now; only those rows are ranked.
+SALES = "productid string, sells bigint, last timestamp, batch bigint, day bigint, slot int"
+LEADERS = "productid string, sells bigint, rank int, time timestamp, day bigint, batch bigint"
+
+
+def product_counts(records: DataFrame, utc_offset_hours: int = 0) -> DataFrame:
+    """Units per product and day, and the time of the newest."""
+    lines = parse_order_lines(records.where(F.col("topic") == "order_items"), 2, keep=["timestamp"])
+    return lines.groupBy(local_day("timestamp", utc_offset_hours).alias("day"), F.col("product_id").alias("productid")).agg(
+        F.count(F.lit(1)).alias("sells"), F.max("timestamp").alias("last"))
+
+
+def latest_slot(snapshot: DataFrame) -> DataFrame:
+    """The newer of the two snapshots of every day."""
+    newest = snapshot.groupBy("day").agg(F.max("batch").alias("batch"))
+    return snapshot.join(newest, ["day", "batch"], "left_semi")
+
+
+def add_sales(spark: SparkSession, store: ReportStore, counts: DataFrame, batch_id: int) -> DataFrame:
+    """Add a batch's counts to the running units of the days it touches.
+
+    Each day has two snapshots, which take turns: the older one is replaced, so
+    that a broken or repeated batch still finds what it has to add to.  Returns
+    the new totals.
     """
-    cand = previous.select("day", "productid", "sells").unionByName(updates.select("day", "productid", "sells"))
-    best = cand.groupBy("day", "productid").agg(F.max("sells").alias("sells"))
-    w = Window.partitionBy("day").orderBy(F.col("sells").desc(), F.col("productid").asc())
-    return best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    days = [r.day for r in counts.select("day").distinct().collect()]  # few: the days of one batch
+    before = latest_slot(store.read(spark, "today_product_sells", SALES, days).where(F.col("batch") < batch_id))
+    turns = before.select("day", (1 - F.col("slot")).alias("slot")).distinct()
+    total = (before.select("day", "productid", "sells", "last").unionByName(counts).groupBy("day", "productid")
+                   .agg(F.sum("sells").alias("sells"), F.max("last").alias("last")))
+    placed = (total.join(turns, "day", "left").withColumn("slot", F.coalesce("slot", F.lit(0)))
+                   .withColumn("batch", F.lit(int(batch_id)).cast("bigint")))
+    (placed.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy("day", "slot").parquet(store.path("today_product_sells")))
+    return latest_slot(store.read(spark, "today_product_sells", SALES, days))
 
 
 def run_product_counts(spark: SparkSession, job: StreamJob, feed: DataFrame, trigger: str | None = None,
-                       n: int = 3, utc_offset_hours: int = 0, lateness: str = LATENESS):
-    """Write per-product running counts and, after every trigger, the running
-    top ``n`` per day computed from the previous leaders and this update."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("day", "productid", "sells").persist()
+                       n: int = 3, utc_offset_hours: int = 0):
+    """Write the running units per product and, after every trigger, the top
+    ``n`` of the days it touched, with the time of the newest sale."""
+    def write(records: DataFrame, batch_id: int, days: list[int]) -> None:
+        counts = product_counts(records, utc_offset_hours).persist()
         try:
-            job.store.write_batch(batch, "today_product_sells", batch_id)
-            days = batch.select("day").distinct()
-            if job.store.exists(spark, "today_topn_ranked"):
-                prev = job.store.read(spark, "today_topn_ranked").where(F.col("batch") < batch_id)
-                prev = prev.join(days, "day", "left_semi")
-                last = prev.groupBy("day").agg(F.max("batch").alias("batch"))
-                prev = prev.join(last, ["day", "batch"], "left_semi")
-            else:
-                prev = batch.limit(0)
-            leaders = next_leaders(prev, batch, n).withColumn("time", F.current_timestamp())
-            job.store.write_batch(leaders, "today_topn_ranked", batch_id)
+            totals = add_sales(spark, job.store, counts, batch_id)
+            leaders = top_k(totals, ["day"], [F.desc("sells"), F.col("productid")], n)
+            newest = totals.groupBy("day").agg(F.max("last").alias("time"))
+            job.store.write_batch(leaders.select("day", "productid", "sells", "rank").join(newest, "day"), "today_topn_product", batch_id)
         finally:
-            batch.unpersist()
-    return job.start(product_counts_stream(feed, lateness, utc_offset_hours), sink, trigger)
+            counts.unpersist()
+    return job.start_counting(feed.where(F.col("topic") == "order_items"), write, trigger)
 
 
 def read_product_sales(spark: SparkSession, store: ReportStore) -> DataFrame:
-    latest = store.latest(spark, "today_product_sells", ["day", "productid"],
-                          schema="productid string, sells bigint, day bigint, batch bigint")
-    return latest.select(F.to_date(F.col("day").cast("string"), "yyyyMMdd").alias("day"), "productid",
-                         F.col("sells").cast("bigint"))
+    latest = latest_slot(store.read(spark, "today_product_sells", SALES))
+    return latest.select(F.to_date(F.col("day").cast("string"), "yyyyMMdd").alias("day"), "productid", "sells")
 
 
 def read_top_products(spark: SparkSession, store: ReportStore, n: int = 3) -> DataFrame:
-    ranked = store.read(spark, "today_topn_ranked",
-                        "productid string, sells bigint, rank int, day bigint, batch bigint")
+    ranked = store.read(spark, "today_topn_product", LEADERS)
     last = ranked.groupBy("day").agg(F.max("batch").alias("batch"))
     ranked = ranked.join(last, ["day", "batch"], "left_semi")
     slots = top_k_slots(ranked, ["day"], "productid", "sells", "productid", n)
@@ -233,41 +226,36 @@ def read_top_products(spark: SparkSession, store: ReportStore, n: int = 3) -> Da
 
 
 # ------------------------------------------------------------ host metrics
-def host_metrics_stream(feed: DataFrame, every: str = "5 seconds", lateness: str = LATENESS) -> DataFrame:
-    """Per (window, host, family): mean of each gauge.  The feed is parsed
-    once; the four outputs are split at the sink."""
-    recs = dedup_stream(feed, lateness)
-    parsed = parse_host_metrics(recs, keep=["timestamp"])
-    named = parsed.select("timestamp", "hostname", "family",
-                          *[F.col(src).alias(out) for out, src in HOST_GAUGE_NAMES.items()])
-    agg = mean_by_host(named, list(HOST_GAUGE_NAMES), [F.window("timestamp", every).alias("w"), "family"])
-    return agg.select(*_window_cols(), "hostname", "family", *HOST_GAUGE_NAMES)
-
-
-def run_host_metrics(spark: SparkSession, job: StreamJob, feed: DataFrame, trigger: str | None = None,
-                     lateness: str = LATENESS):
+def host_sums(records: DataFrame, every_seconds: int = 5) -> DataFrame:
+    """Sum of each gauge and number of lines per interval, host and family."""
+    parsed = parse_host_metrics(records.where(F.col("topic") == "host_metrics"), keep=["timestamp", "day"])
+    return parsed.groupBy(*windows(every_seconds), "hostname", "family", "day").agg(
+        *[F.sum(src).alias(out) for out, src in HOST_GAUGE_NAMES.items()], F.count(F.lit(1)).alias("lines"))
+
+
+def run_host_metrics(spark: SparkSession, job: StreamJob, feed: DataFrame, trigger: str | None = None):
     """Write each family's rows under its metric; a family without rows in a
     batch writes nothing."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = _with_day(batch).persist()
+    def write(records: DataFrame, batch_id: int, days: list[int]) -> None:
+        sums = host_sums(records).persist()
         try:
-            present = {r[0] for r in batch.select("family").distinct().collect()}
+            present = {r[0] for r in sums.select("family").distinct().collect()}
             for family, (metric, fields) in HOST_METRICS.items():
                 if family in present:
-                    rows = batch.where(F.col("family") == family).select(
-                        "window_start", "window_end", "hostname", *fields, "day")
+                    rows = sums.where(F.col("family") == family).select(
+                        "window_start", "window_end", "hostname", *fields, "lines", "day")
                     job.store.write_batch(rows, metric, batch_id)
         finally:
-            batch.unpersist()
-    return job.start(host_metrics_stream(feed, lateness=lateness), sink, trigger)
+            sums.unpersist()
+    return job.start_counting(feed.where(F.col("topic") == "host_metrics"), write, trigger)
 
 
 def read_host_metric(spark: SparkSession, store: ReportStore, family: str) -> DataFrame:
     metric, fields = HOST_METRICS[family]
     schema = ("window_start timestamp, window_end timestamp, hostname string, "
-              + ", ".join(f"{f} double" for f in fields) + ", day bigint, batch bigint")
-    latest = store.latest(spark, metric, ["window_start", "hostname"], schema=schema)
-    return latest.select("window_start", "window_end", "hostname", *fields)
+              + ", ".join(f"{f} double" for f in fields) + ", lines bigint, day bigint, batch bigint")
+    sums = store.read(spark, metric, schema)
+    return sums.groupBy("window_start", "window_end", "hostname").agg(*[(F.sum(f) / F.sum("lines")).alias(f) for f in fields])
 
 
 def read_host_fanout(spark: SparkSession, store: ReportStore) -> DataFrame:
@@ -361,8 +349,9 @@ def intake_status(delivered: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def live_feed_intake_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the landed record table is behind the feeds, per partition."""
-    landed = feed_intake(spark, data_dir)
+    """How far the table that the intake has landed is behind the feeds, per
+    partition.  Only reads it."""
+    landed = read_intake(spark, StreamJob(spark, "feed_intake", data_dir).store)
     feeds = [read_table(spark, data_dir, f) for f in ("order_feed", "app_feed", "host_feed")]
     return intake_status(feeds[0].unionByName(feeds[1]).unionByName(feeds[2]), landed)
 

@@ -11,13 +11,19 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.time import day_key, utc_day
 from ..session import scoped_dir
+from ..sources.feeds import RECORD_KEY
 from ..sources.store import ReportStore
 
 # Bump when a job's state layout changes so that old checkpoints are not reused.
-STATE_VERSION = "5"
+STATE_VERSION = "6"
+
+# The records that a job has counted.
+COUNTED = "topic string, partition int, offset bigint, day bigint, batch bigint"
 
 # Session setting for the partitions of stream state, which are fixed when a
 # job first starts.  Unset, a job takes one per core seen at that moment.
@@ -57,6 +63,31 @@ class StreamJob:
         finally:
             self.spark.conf.set("spark.sql.shuffle.partitions", previous)
 
+    def start_counting(self, feed: DataFrame, write: Callable[[DataFrame, int, list[int]], None],
+                       trigger: str | None = None) -> StreamingQuery:
+        """Start a job that hands every record to ``write`` once, with the batch
+        id and the UTC days (yyyyMMdd) that the batch touches.
+
+        What has been counted is a table of record keys by day, of which a
+        micro-batch reads the days that it touches.  So the stream itself holds
+        no state, and a record counts however late it arrives.  A retried batch
+        replaces its own rows.
+        """
+        def sink(batch: DataFrame, batch_id: int) -> None:
+            records = batch.dropDuplicates(RECORD_KEY).withColumn("day", day_key(utc_day("timestamp"))).persist()
+            new = None
+            try:
+                days = [r.day for r in records.select("day").distinct().collect()]  # few: the days of one batch
+                counted = self.store.read(self.spark, "counted", COUNTED, days).where(F.col("batch") < batch_id)
+                new = records.join(counted.select(*RECORD_KEY), RECORD_KEY, "left_anti").persist() if batch_id else records
+                self.store.write_batch(new.select(*RECORD_KEY, "day"), "counted", batch_id)
+                write(new, batch_id, days)
+            finally:
+                for df in (records, new):
+                    if df is not None:
+                        df.unpersist()
+        return self.start(feed, sink, trigger, "append")
+
     def run_available(self, df: DataFrame, sink: Callable[[DataFrame, int], None],
                       output_mode: str = "update") -> None:
         """Process everything the source holds now, then return."""

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["product_prices", "order_heads", "order_units", "reg_log", "login_log",
-          "order_feed", "app_feed", "host_feed"]
+          "order_feed", "app_feed", "host_feed", "client_feed"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -64,12 +64,10 @@ def test_week_over_week_reads_two_weeks(spark, sf001):
     assert "Subquery" in plan or "subquery" in plan
 
 
-def test_stream_joins_a_broadcast_price_snapshot(spark, sf001):
-    from cartpulse.operators.joins import broadcast_if_small, price_sums
-    from cartpulse.sources.feeds import feed_files, stream_feed
+def test_live_orders_join_a_broadcast_price_snapshot(spark, sf001):
     from cartpulse.sources.tables import read_table
-    from cartpulse.streaming.jobs import order_totals_stream
-    lookup = broadcast_if_small(price_sums(read_table(spark, sf001, "product_prices")).checkpoint())
-    stream = order_totals_stream(stream_feed(spark, feed_files(sf001, "order_feed")), lookup)
-    assert stream.isStreaming
-    assert "broadcast" in stream._jdf.queryExecution().analyzed().toString().lower()
+    from cartpulse.streaming.jobs import order_intervals, price_snapshot
+    from pyspark.sql import functions as F
+    lookup = price_snapshot(read_table(spark, sf001, "product_prices"))
+    plan = order_intervals(read_table(spark, sf001, "order_feed").withColumn("day", F.lit(0)), lookup)
+    assert "broadcast" in plan._jdf.queryExecution().analyzed().toString().lower()

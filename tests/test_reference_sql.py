@@ -9,7 +9,8 @@ from tests.compare import assert_same, duck
 
 MODULES = ["cartpulse.plans.daily_reports", "cartpulse.plans.orders", "cartpulse.plans.logins",
            "cartpulse.plans.hosts", "cartpulse.plans.feed_audits", "cartpulse.plans.baskets",
-           "cartpulse.plans.store_merge", "cartpulse.plans.landing", "cartpulse.plans.profiles", "cartpulse.plans.series", "cartpulse.streaming.jobs"]
+           "cartpulse.plans.store_merge", "cartpulse.plans.landing", "cartpulse.plans.profiles", "cartpulse.plans.series", "cartpulse.streaming.jobs",
+           "cartpulse.streaming.documents", "cartpulse.streaming.clients"]
 
 
 def _cases():
@@ -22,7 +23,7 @@ def _cases():
         for attr in dir(module):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[:-4].lower()
-                if callable(getattr(module, name, None)):
+                if getattr(getattr(module, name, None), "__module__", None) == module_name:
                     cases.append(pytest.param(module_name, name, id=name))
     return cases
 

@@ -6,6 +6,7 @@ checkpoint, and finally runs once more with nothing new.  Its documents must
 equal the reference SQL over the whole feed every time it finishes.
 """
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -97,7 +98,6 @@ def test_processing_time_trigger(spark, sf001, tmp_path):
 
 
 def test_day_starts_at_local_midnight_with_an_offset(spark, tmp_path):
-    import datetime as dt
     # made-up login lines: one user late on Jan 1 UTC, which is Jan 2 at UTC+8
     line = "2024-01-01 00:00:07,179 - app.py[line:42] INFO action:login result:ok user:{u} end"
     rows = [(None, line.format(u=u), "user_login", 0, i, ts) for i, (u, ts) in enumerate([
@@ -125,9 +125,29 @@ def test_empty_feed_gives_empty_results(spark, tmp_path):
         assert read(spark, job.store).count() == 0
 
 
+def test_unreadable_first_batch(spark, tmp_path):
+    """A job goes on after a batch that holds nothing it can count."""
+    from cartpulse.sources.schemas import FEED
+    # made-up order records
+    for offset, value in enumerate(["junk", "1,31,1", "2,31,1"]):
+        row = (None, value, "order_items", 0, offset, dt.datetime(2024, 1, 9, 12))
+        spark.createDataFrame([row], FEED).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+        job = StreamJob(spark, "sales", str(tmp_path), checkpoint=str(tmp_path / "ck"), store_dir=str(tmp_path / "st"))
+        J.run_product_counts(spark, job, stream_feed(spark, str(tmp_path / "feed"))).awaitTermination()
+        assert [r.sells for r in J.read_product_sales(spark, job.store).collect()] == ([offset] if offset else [])
+    assert J.read_top_products(spark, job.store).first().first_info == {"productid": "31", "sells": "2"}
+
+
+def test_streams_hold_no_state(spark, sf001, tmp_path):
+    """Nothing but offsets is kept in a checkpoint, however long the feed."""
+    job = StreamJob(spark, "stateless", str(tmp_path), checkpoint=str(tmp_path / "ck"), store_dir=str(tmp_path / "st"))
+    query = J.run_product_counts(spark, job, stream_feed(spark, _stage(sf001, str(tmp_path / "in"), "order_feed", PARTS), 1))
+    query.awaitTermination()
+    assert len(query.recentProgress) >= PARTS and all(not p["stateOperators"] for p in query.recentProgress)
+
+
 def test_late_records_count(spark, tmp_path):
     """Records arrive days after newer ones, of their own and of other feeds."""
-    import datetime as dt
     from cartpulse.sources.schemas import FEED
     # made-up order and host records
     order = lambda i, day: (None, f"{i},31,1", "order_items", 0, i, dt.datetime(2024, 1, day, 12))
