@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .compaction import merge_closed_days, read_batches
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -71,7 +73,7 @@ class ReportStore:
             paths = [p for p in paths if path_exists(spark, p)]
             if not paths:
                 return spark.createDataFrame([], schema)
-            return spark.read.schema(schema).option("basePath", root).parquet(*paths)
+            return read_batches(spark, root, schema, ["day"], paths)
         df = spark.read.parquet(self.path(metric))
         if "day" in df.columns:
             df = df.withColumn("day", F.col("day").cast("bigint"))
@@ -79,6 +81,17 @@ class ReportStore:
             df = df.withColumn("batch", F.col("batch").cast("bigint"))
         return df
 
+    def read_days(self, spark: SparkSession, metric: str, schema: str) -> DataFrame:
+        """The documents that ``replace_days`` has written; none before that."""
+        if not self.exists(spark, metric):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self.path(metric))
+
+    def merge_closed_days(self, spark: SparkSession, metric: str, schema: str) -> int:
+        """Merge the files of the days before the latest one; ``schema`` is
+        that of ``read``.  Returns how many days were merged."""
+        return merge_closed_days(spark, self.path(metric), schema, ["day"])
+
     def has_documents(self, spark: SparkSession, metric: str) -> bool:
         """True when the metric folder holds at least one data file."""
         if not self.exists(spark, metric):

@@ -75,7 +75,7 @@ def run_report_documents(spark: SparkSession, job: StreamJob, feed: DataFrame, p
 
 
 def read_report_documents(spark: SparkSession, store: ReportStore) -> DataFrame:
-    stored = store.read(spark, "documents", DOCUMENTS)
+    stored = store.read_days(spark, "documents", DOCUMENTS)
     return stored.select("metric", F.col("day").alias("date"), "time", *FIELDS)
 
 

@@ -20,6 +20,7 @@ from ..operators.parsing import (filter_successful_logins, filter_successful_reg
                                  parse_host_metrics, parse_login_log, parse_order_lines,
                                  parse_registration_log)
 from ..operators.ranking import SLOT_NAMES, top_k, top_k_slots
+from ..sources.compaction import merge_closed_days, partition_files, read_batches
 from ..sources.feeds import RECORD_KEY, feed_files, stream_feed
 from ..sources.store import ReportStore
 from ..sources.tables import read_table
@@ -317,7 +318,7 @@ def run_intake(spark: SparkSession, job: StreamJob, feeds: list[DataFrame], trig
 def read_intake(spark: SparkSession, store: ReportStore) -> DataFrame:
     """The landed records; none before the first run."""
     if store.has_documents(spark, "intake"):
-        table = spark.read.schema(INTAKE_SCHEMA).parquet(store.path("intake"))
+        table = read_batches(spark, store.path("intake"), INTAKE_SCHEMA, ["topic", "day"])
     else:
         table = spark.createDataFrame([], INTAKE_SCHEMA)
     return table.select(*INTAKE_COLUMNS, "day")
@@ -333,6 +334,15 @@ def feed_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_intake(spark, job.store)
 
 
+def feed_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the feeds, merge the small files of closed days, and list what each
+    topic and day of the table then consists of."""
+    feed_intake(spark, data_dir)
+    table = StreamJob(spark, "feed_intake", data_dir).store.path("intake")
+    merge_closed_days(spark, table, INTAKE_SCHEMA, ["topic", "day"])
+    return partition_files(spark, table, INTAKE_SCHEMA, ["topic", "day"])
+
+
 def intake_status(delivered: DataFrame, landed: DataFrame) -> DataFrame:
     """Per topic partition: the last landed offset, how far it and its time are
     behind the newest delivered record, and the delivered records missing."""
@@ -407,7 +417,8 @@ def live_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_top_products(spark, _product_job(spark, data_dir).store)
 
 
-def _host_job(spark: SparkSession, data_dir: str) -> StreamJob:
+def host_monitor(spark: SparkSession, data_dir: str) -> StreamJob:
+    """Process what the host feed holds; the job's store has the results."""
     job, feed = _feed_job(spark, data_dir, "host_monitor", "host_feed")
     run_host_metrics(spark, job, feed).awaitTermination()
     return job
@@ -415,27 +426,27 @@ def _host_job(spark: SparkSession, data_dir: str) -> StreamJob:
 
 def live_host_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean CPU per host and 5-second window."""
-    return read_host_metric(spark, _host_job(spark, data_dir).store, "cpu")
+    return read_host_metric(spark, host_monitor(spark, data_dir).store, "cpu")
 
 
 def live_host_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean free, used and percent memory per host and 5-second window."""
-    return read_host_metric(spark, _host_job(spark, data_dir).store, "memory")
+    return read_host_metric(spark, host_monitor(spark, data_dir).store, "memory")
 
 
 def live_host_disk_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean disk transfer rates per host and 5-second window."""
-    return read_host_metric(spark, _host_job(spark, data_dir).store, "disk")
+    return read_host_metric(spark, host_monitor(spark, data_dir).store, "disk")
 
 
 def live_host_network_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean network rates per host and 5-second window, interfaces averaged."""
-    return read_host_metric(spark, _host_job(spark, data_dir).store, "network")
+    return read_host_metric(spark, host_monitor(spark, data_dir).store, "network")
 
 
 def host_metrics_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole host monitor job in long form."""
-    return read_host_fanout(spark, _host_job(spark, data_dir).store)
+    return read_host_fanout(spark, host_monitor(spark, data_dir).store)
 
 
 # ------------------------------------------------------------ reference SQL
