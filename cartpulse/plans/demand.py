@@ -1,9 +1,9 @@
 """Units that each product will sell in the coming week.
 
 Many products sell only now and then, so a single week says little about them.
-A product's level is the mean of its weeks since its first sale, of which older
-ones count less, drawn towards the mean of all products while it has few weeks.
-The shop's own trend from week to week then scales all levels alike.
+A product's daily level is the mean of all days since its first sale, of which
+older ones count less.  A product that is new has had little time to show how
+seldom it sells, so its first sale is taken to lie some weeks back at least.
 """
 
 from __future__ import annotations
@@ -14,36 +14,26 @@ from pyspark.sql import functions as F
 from ..sources.tables import day_of_partition, read_table
 
 
-def weekly_units(units: DataFrame) -> DataFrame:
-    """Units per product and week of age: week 0 ends on the latest landed day."""
-    sold = units.where(F.col("product_id").isNotNull()).groupBy("product_id", day_of_partition("order_date").alias("day")).agg(F.count(F.lit(1)).alias("units"))
+def daily_units(units: DataFrame) -> DataFrame:
+    """Units per product and day, and the day's age: 0 on the latest landed day."""
     latest = units.select(F.max(day_of_partition("order_date"))).scalar()
-    age = F.floor(F.date_diff(latest, "day") / 7).cast("int")
-    return sold.groupBy("product_id", age.alias("week")).agg(F.sum("units").alias("units"))
+    sold = units.where(F.col("product_id").isNotNull()).groupBy("product_id", "order_date").agg(F.count(F.lit(1)).alias("units"))
+    return sold.select("product_id", F.date_diff(latest, day_of_partition("order_date")).alias("age"), "units")
 
 
-def forecast_demand(weekly: DataFrame, half_life: float = 4.0, prior: float = 0.5) -> DataFrame:
-    """(product_id, expected_units) for the week after week 0.
+def forecast_demand(daily: DataFrame, horizon: int = 7, half_life: float = 28.0, least_days: int = 21) -> DataFrame:
+    """(product_id, expected_units) for the ``horizon`` days after the latest.
 
-    A week's weight halves with every ``half_life`` weeks of age; ``prior`` is
-    the weight of the mean over all products.  The oldest week may be cut off by
-    the start of the table, so it counts only for products that have no other.
+    A day's weight halves with every ``half_life`` days of age.
     """
-    weight = lambda week: F.pow(F.lit(0.5), week / F.lit(half_life))
-    oldest = weekly.select(F.max("week")).scalar()
-    full = F.greatest(oldest - 1, F.lit(0))
-    used = F.col("week") <= full
-    products = weekly.groupBy("product_id").agg(
-        F.coalesce(F.sum(F.when(used, F.col("units") * weight(F.col("week")))), F.lit(0.0)).alias("sold"), F.least(F.max("week"), full).alias("since"))
-    # The weights of all weeks since the first sale: a geometric series.
+    span = daily.select(F.max("age")).scalar() + 1
     step = 0.5 ** (1 / half_life)
-    weeks = (1 - F.pow(F.lit(step), F.col("since") + 1)) / (1 - step)
-    levels = products.select("product_id", "sold", weeks.alias("weeks"))
-    mean = levels.agg((F.sum("sold") / F.sum("weeks")).alias("usual"))  # one row
-    level = (F.col("sold") + prior * F.col("usual")) / (F.col("weeks") + prior)
-    return levels.crossJoin(F.broadcast(mean)).select("product_id", level.alias("expected_units"))
+    products = daily.groupBy("product_id").agg(F.sum(F.col("units") * F.pow(F.lit(step), F.col("age"))).alias("sold"), F.max("age").alias("first_sale"))
+    days = F.least(F.greatest(F.col("first_sale") + 1, F.lit(least_days)), span)
+    weight = (1 - F.pow(F.lit(step), days)) / (1 - step)  # of all these days: a geometric series
+    return products.select("product_id", (horizon * F.col("sold") / weight).alias("expected_units"))
 
 
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected units of every product in the seven days after the last landed day."""
-    return forecast_demand(weekly_units(read_table(spark, data_dir, "order_units")))
+    return forecast_demand(daily_units(read_table(spark, data_dir, "order_units")))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cartpulse.plans.demand import forecast_demand, product_demand_forecast, weekly_units
+from cartpulse.plans.demand import daily_units, forecast_demand, product_demand_forecast
 from cartpulse.sources.tables import day_of_partition, read_table
 
 
@@ -11,14 +11,13 @@ from cartpulse.sources.tables import day_of_partition, read_table
 def test_no_worse_than_repeating_last_week(spark, sf001, weeks_back):
     units = read_table(spark, sf001, "order_units").withColumn("day", day_of_partition("order_date"))
     last = units.agg(F.max("day")).first()[0]
-    before = lambda days: units.where(F.col("day") <= F.date_sub(F.lit(last), days)).drop("day")
-    known, actual = before(7 * weeks_back), weekly_units(before(7 * weeks_back - 7)).where("week = 0")
+    between = lambda old, new: units.where(F.col("day").between(F.date_sub(F.lit(last), old), F.date_sub(F.lit(last), new))).groupBy("product_id").count()
+    end = 7 * weeks_back
+    actual, repeated = between(end - 1, end - 7), between(end + 6, end).withColumnRenamed("count", "again")
     error = lambda guess, c: (guess.join(actual, "product_id", "full").agg(
-        F.sum(F.abs(F.coalesce(c, F.lit(0)) - F.coalesce(actual["units"], F.lit(0))))).first()[0])
-    repeated = weekly_units(known).where("week = 0").select("product_id", F.col("units").alias("again"))
-    ours, naive = error(forecast_demand(weekly_units(known)), "expected_units"), error(repeated, "again")
-    print(ours, naive)
-    assert ours <= naive
+        F.sum(F.abs(F.coalesce(c, F.lit(0)) - F.coalesce("count", F.lit(0))))).first()[0])
+    known = units.where(F.col("day") <= F.date_sub(F.lit(last), end)).drop("day")
+    assert error(forecast_demand(daily_units(known)), "expected_units") <= error(repeated, "again")
 
 
 def test_every_product_has_a_number(spark, odd):
@@ -29,5 +28,5 @@ def test_every_product_has_a_number(spark, odd):
 
 def test_single_day_and_no_rows(spark):
     rows = spark.createDataFrame([("1", "a", "20260101"), ("2", "a", "20260101")], "order_id string, product_id string, order_date string")
-    assert forecast_demand(weekly_units(rows)).first().expected_units == pytest.approx(2)
-    assert forecast_demand(weekly_units(rows.limit(0))).count() == 0
+    assert forecast_demand(daily_units(rows)).first().expected_units == pytest.approx(14)
+    assert forecast_demand(daily_units(rows.limit(0))).count() == 0
