@@ -9,7 +9,7 @@ from cartpulse.plans import dashboard
 from cartpulse.sources.compaction import merge_closed_days, partition_files
 from cartpulse.sources.feeds import stream_feed
 from cartpulse.sources.schemas import FEED
-from cartpulse.streaming import clients, documents
+from cartpulse.streaming import clients, corrections, documents
 from cartpulse.streaming import jobs as J
 from cartpulse.streaming.runner import StreamJob
 
@@ -81,6 +81,17 @@ def test_a_late_record_corrects_the_stored_reports_of_its_day(spark, land, price
     assert [(r.order_count, r.money_sum) for r in rows if r.metric == "today_order_count"] == [(2, 5.0)]
 
 
+def test_totals_of_a_closed_day_are_corrected(spark, land, prices):
+    batches = [[order(0, "1", at(1)), order(1, "2", at(2, 2)), order(2, "3", at(1, 23))],  # the first day closes at 3 o'clock
+               [order(3, "4", at(2, 4))], [order(4, "1", at(1)), order(5, "5", at(1))], [order(4, "1", at(1))]]
+    for rows in batches:
+        job, feed = land(rows)
+        corrections.run_day_totals(spark, job, feed, prices).awaitTermination()
+    found = {(r.date, r.metric): tuple(r)[2:] for r in corrections.read_day_totals(spark, job.store).collect()}
+    assert found == {(20240101, "order_count"): (2, 2.0, 3.0), (20240101, "money_sum"): (2, 5.0, 10.0),
+                     (20240102, "order_count"): (0, 2.0, 2.0), (20240102, "money_sum"): (0, 5.0, 5.0)}
+
+
 def test_closed_days_are_merged_and_readers_see_the_same_rows(spark, land):
     keys = ["topic", "day"]
     for k in range(3):

@@ -10,7 +10,8 @@ from tests.compare import assert_same, duck
 MODULES = ["cartpulse.plans.daily_reports", "cartpulse.plans.orders", "cartpulse.plans.logins",
            "cartpulse.plans.hosts", "cartpulse.plans.feed_audits", "cartpulse.plans.baskets",
            "cartpulse.plans.store_merge", "cartpulse.plans.landing", "cartpulse.plans.profiles", "cartpulse.plans.series", "cartpulse.streaming.jobs",
-           "cartpulse.streaming.documents", "cartpulse.streaming.clients"]
+           "cartpulse.streaming.documents", "cartpulse.streaming.clients",
+           "cartpulse.streaming.corrections", "cartpulse.plans.health"]
 
 
 def _cases():
