@@ -52,18 +52,27 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     new = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(), "ids": pa.binary()}
     keep = [c for c in docs.columns if c not in (text_col, *new)]
     with open(tokenizer_file, encoding="utf-8") as f:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(byte_ranks(f.read()))  # bounded by the vocabulary
+        tokenizer_json = f.read()
+    vocabulary = docs.sparkSession.sparkContext.broadcast((*byte_ranks(tokenizer_json), tokenizer_json))  # bounded by the vocabulary
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
+        from tokenizers import Tokenizer
 
-        ranks, special = vocabulary.value
+        ranks, special, tokenizer_json = vocabulary.value
         encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+        def encode(text: str) -> list[int]:
+            try:
+                return encoding.encode(text, allowed_special="all")
+            except ValueError:  # very long runs of white space are beyond its regular expressions
+                return Tokenizer.from_str(tokenizer_json).encode(text, add_special_tokens=False).ids
+
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part, rows, out = batch.slice(at, 500), [], [[] for _ in new]
                 for i, text in enumerate(part.column(part.num_columns - 1)):
-                    ids = np.array([*encoding.encode(text.as_py(), allowed_special="all"), END_OF_TEXT], dtype="<u4")
+                    ids = np.array([*encode(text.as_py()), END_OF_TEXT], dtype="<u4")
                     ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                     for piece, end in enumerate(ends):
                         start = max(0, end - capacity) if piece else 0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from cartpulse.llm.packing import best_fit, local_search, pack_documents, tokenizer_path
+from cartpulse.llm.packing import best_fit, local_search, pack_documents, token_pieces, tokenizer_path
 
 from .conftest import SCHEMA, frame
 
@@ -66,3 +66,10 @@ def test_local_search_empties_a_sequence():
 
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], SCHEMA), tokenizer_path()).count() == 0
+
+
+def test_very_long_blank_runs(spark):
+    """Ids equal those of the tokenizer itself, wherever the text is blank."""
+    text = " " * 2_000_000 + "a b"
+    ids = b"".join(r.ids for r in token_pieces(frame(spark, [text]), tokenizer_path()).orderBy("piece").collect())
+    assert np.frombuffer(ids, "<u4").tolist() == [*Tokenizer.from_file(tokenizer_path()).encode(text, add_special_tokens=False).ids, 0]
