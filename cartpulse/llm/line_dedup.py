@@ -132,7 +132,9 @@ class LineIndex:
     def add(self, docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> LineIndex:
         """The index with ``docs`` inserted; their ids must be new."""
         keys = line_keys(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-        new = settle(keys.select(F.explode(F.array_distinct(F.array_compact("digests"))).alias("digest"), "id"))
+        # As text, since Spark compares every binary value with every other.
+        once = F.array_distinct(F.transform(F.array_compact("digests"), lambda d: F.hex(d)))
+        new = settle(keys.select(F.explode(once).alias("digest"), "id").withColumn("digest", F.unhex("digest")))
         return self.changed(self.references.unionAll(new), new)
 
     def remove(self, ids: DataFrame) -> LineIndex:
@@ -219,8 +221,11 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, text_col: str = "text
                  .groupBy("id", "print").agg(F.collect_set("line").alias("lines")))
     joined = marked.join(gone.select(F.col("id").alias("gone_id"), F.col("print").alias("gone_print"), F.col("lines").alias(drop)),
                          F.col(id_col).eqNullSafe(F.col("gone_id")) & (F.col(print_) == F.col("gone_print")), "left")
-    left = F.when(F.col(drop).isNull(), text_of(text_col)).otherwise(F.array_join(
-        F.filter(F.split(text_of(text_col), "\n"), lambda _, i: ~F.array_contains(drop, i)), "\n"))
+    # The numbers of the lines that stay, then the lines: linear in both.  The
+    # outer array has the text split once.
+    staying = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(drop))
+    kept_lines = F.transform(F.array(F.split(text_of(text_col), "\n")), lambda lines: F.transform(staying(lines), lambda i: F.get(lines, i)))[0]
+    left = F.when(F.col(drop).isNull(), text_of(text_col)).otherwise(F.array_join(kept_lines, "\n"))
     return joined.select(*[left.alias(c) if c == text_col else c for c in keep],
                          F.size(F.split(text_of(text_col), "\n")).cast("long").alias("n_lines"),
                          F.when(F.col(drop).isNull(), 0).otherwise(F.size(drop)).cast("long").alias("n_dropped"))

@@ -33,3 +33,12 @@ def test_lines_return_when_documents_are_removed(spark, odd_texts):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert drop_repeated_lines(docs, empty_index(spark).add(docs)).count() == 0
+
+
+def test_many_repeated_lines_in_one_document(spark):
+    """The time is linear in a document's lines."""
+    lines = [f"a repeated line with the number {i}" for i in range(200_000)]
+    docs = frame(spark, ["\n".join(lines), "\n".join(lines[::2] + ["own"]), "\n".join(lines[::-1])])
+    rows = {r.doc_id: r for r in drop_repeated_lines(docs, empty_index(spark).add(docs)).collect()}
+    assert [rows[i].n_dropped for i in range(3)] == [100_000, 100_000, 0]
+    assert rows[0].text == "\n".join(lines[1::2]) and rows[1].text == "own"
