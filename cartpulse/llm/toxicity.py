@@ -28,10 +28,8 @@ from .common import KEY_BITS, order_key, read_documents, settle, text_of
 # A text at or above this score is toxic.
 THRESHOLD = 0.3
 
-# At most about so many labelled documents are read to learn, and at most so
-# many terms are kept.
+# At most about so many labelled documents are read to learn.
 FIT_ROWS = 20_000
-LEXICON_TERMS = 5_000
 
 STEM_CHARS = range(4, 8)
 WINDOW_WORDS = 12
@@ -220,7 +218,7 @@ def learn(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> tuple[dict[str, floa
     toxic, clean = F.col("n01") + F.col("n11"), F.col("n00") + F.col("n10")
     odds = (toxic + 0.5) / (clean + 0.5) * ((sizes["n00"] + sizes["n10"] + 1) / (sizes["n01"] + sizes["n11"] + 1))
     terms = (count_terms(sample).where((toxic >= 3) & (odds >= math.exp(2)))
-             .orderBy(F.desc(toxic * F.log(odds)), "term").limit(LEXICON_TERMS).toPandas())
+             .orderBy("term").toPandas())  # bounded by the words of the labelled sample
     halves = [term_weights(terms, sizes, (1 - f,)) for f in (0, 1)]
     seen = with_features(sample, halves, F.col("fold")).select("features", "toxic").toPandas()
     if seen["toxic"].nunique() < 2:
