@@ -58,7 +58,8 @@ def personal_data_finder() -> Callable[[str], list[tuple]]:
     ip = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
     card = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
     phone = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-    account = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9])+")
+    account = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}")
+    number = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
     digits_only = re.compile(r"[^0-9]+")
     context = {k: re.compile(r"\b(?:" + "|".join(v) + r")", re.I) for k, v in CONTEXT.items()}
 
@@ -80,15 +81,19 @@ def personal_data_finder() -> Callable[[str], list[tuple]]:
         return len(number) < 3 or len(number) == 3 and number <= "255"
 
     def accounts(text: str) -> list[tuple[int, int]]:
-        found = []
+        """Numbers of their country's length, from every place where one can begin."""
+        found, last = [], 0
         for m in account.finditer(text):
-            length, taken, end = IBAN_LENGTH.get(m[0][:2], 0), [], m.start()
-            while end < m.end() and len(taken) < length:
-                if text[end] != " ":
-                    taken.append(text[end])
-                end += 1
-            if length and len(taken) == length and mod97("".join(taken)):
-                found.append((m.start(), end))
+            length, taken, at = IBAN_LENGTH.get(m[0][:2], 0), [], m.start()
+            while at < len(text) and len(taken) < length:
+                if text[at] in number:
+                    taken.append(text[at])
+                elif text[at] != " " or text[at - 1] == " ":
+                    break
+                at += 1
+            ends = not text[at:at + 1].isalnum()
+            if length and m.start() >= last and len(taken) == length and ends and mod97("".join(taken)):
+                found.append((m.start(), last := at))
         return found
 
     def find(text: str) -> list[tuple]:
@@ -131,4 +136,5 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_personal_data(docs).select(
         "doc_id", *[F.size(of_kinds(found, k)).cast("long").alias(f"n_{k}") for k in base],
         F.sha2(joined(of_kinds(found, *base)).cast("binary"), 256).alias("base_sha256"), joined(found).alias("spans"),
-        F.size(of_kinds(found, "iban")).cast("long").alias("n_iban"))
+        F.size(of_kinds(found, "iban")).cast("long").alias("n_iban"),
+        F.transform(found, lambda s: s["score"]).alias("scores"))

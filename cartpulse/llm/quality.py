@@ -23,6 +23,10 @@ STOP_WORDS = ("the", "of", "and", "to", "in", "is", "that", "for", "a", "it",
               "le", "la", "les", "de", "et", "des", "un", "une", "en", "que",
               "el", "los", "y", "se", "del", "por", "con", "para", "es", "no")
 
+# A text in another script has none of these words, so the rule about them holds
+# only where at least half of the words have one of these letters.
+LETTERS = "[A-Za-z]"
+
 # name, measure, lowest and highest value allowed (None: no limit).  Ratios
 # are per word, except that duplicate lines are per line with a word.
 RULES = (
@@ -53,7 +57,7 @@ def repeated_words(hashes: Column) -> Column:
 
 def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add the counts n_words, word_chars, n_symbols, n_lines (with a word),
-    n_dup_lines, n_repeat_words and n_stop_words."""
+    n_dup_lines, n_repeat_words, n_latin_words and n_stop_words."""
     words, lines, hashes = (free_name(docs, n) for n in ("words", "lines", "hashes"))
     text = text_of(text_col)
     split = (docs.withColumn(words, F.filter(F.split(text, SPACE + "+"), lambda w: w != ""))
@@ -69,6 +73,7 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": repeated_words(F.col(hashes)),
+        "n_latin_words": F.size(F.filter(words, lambda w: w.rlike(LETTERS))),
         "n_stop_words": F.size(words) - F.size(F.filter(words, lambda w: ~F.lower(w).isin(*STOP_WORDS))),
     }
     return hashed.withColumns({n: c.cast("long") for n, c in counts.items()}).drop(words, lines, hashes)
@@ -79,7 +84,7 @@ def broken_rules(rules: Sequence[tuple] = RULES) -> Column:
     per = lambda n, d: F.when(F.col(d) > 0, F.col(n) / F.col(d)).otherwise(F.lit(0.0))
     measures = {"n_words": F.col("n_words"), "repeat_ratio": per("n_repeat_words", "n_words"),
                 "mean_word_chars": per("word_chars", "n_words"), "symbol_ratio": per("n_symbols", "n_words"),
-                "stop_ratio": per("n_stop_words", "n_words"), "dup_line_ratio": per("n_dup_lines", "n_lines")}
+                "stop_ratio": F.when(2 * F.col("n_latin_words") >= F.col("n_words"), per("n_stop_words", "n_words")).otherwise(F.lit(1.0)), "dup_line_ratio": per("n_dup_lines", "n_lines")}
 
     def breaks(measure: str, low, high) -> Column:
         value = measures[measure]
