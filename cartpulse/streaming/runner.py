@@ -25,8 +25,8 @@ STATE_VERSION = "6"
 # The records that a job has counted.
 COUNTED = "topic string, partition int, offset bigint, day bigint, batch bigint"
 
-# Session setting for the partitions of stream state, which are fixed when a
-# job first starts.  Unset, a job takes one per core seen at that moment.
+# Session setting for the partitions in which a job's micro-batches are shuffled;
+# fixed when the job first starts.  Unset, a job takes one per core seen at that moment.
 STATE_PARTITIONS = "cartpulse.state.partitions"
 
 
