@@ -15,7 +15,6 @@ level are held, however long the conversation.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from hashlib import sha256
 from itertools import chain
 from math import inf
@@ -42,7 +41,6 @@ END = 12  # stands after the last turn
 FAULTS = ("blank", "duplicate", "truncated")
 
 
-@cache
 def steps(code: int) -> dict[tuple[int, int], tuple[int, str]]:
     """The cheapest edits that take each state to another across one turn:
     (cost, letters).  Inserted turns come before it."""
@@ -67,6 +65,9 @@ def steps(code: int) -> dict[tuple[int, int], tuple[int, str]]:
     return best
 
 
+STEPS = [steps(code) for code in range(END + 1)]
+
+
 def forward(codes: bytes, start: int) -> list[tuple[float, int]]:
     """For each state after these turns: the least cost, and the place of its
     edits among those of the four states in alphabetical order.
@@ -78,7 +79,7 @@ def forward(codes: bytes, start: int) -> list[tuple[float, int]]:
     now[start] = (0, 0)
     for code in codes:
         best = [(inf, 0, "")] * 4
-        for (one, two), (cost, letters) in steps(code).items():
+        for (one, two), (cost, letters) in STEPS[code].items():
             way = (now[one][0] + cost, now[one][1], letters)
             if way < best[two]:
                 best[two] = way
@@ -93,7 +94,7 @@ def backward(codes: bytes, end: int) -> list[float]:
     now[end] = 0
     for code in reversed(codes):
         best = [inf] * 4
-        for (one, two), (cost, _) in steps(code).items():
+        for (one, two), (cost, _) in STEPS[code].items():
             best[one] = min(best[one], now[two] + cost)
         now = best
     return now
@@ -103,7 +104,7 @@ def cheapest_edits(codes: bytes, start: int = START, end: int = START) -> Iterat
     """The letters (I, D, K, R) of each turn, in order.  Of equally cheap
     edits, the alphabetically first."""
     if len(codes) == 1:
-        yield steps(codes[0])[start, end][1]
+        yield STEPS[codes[0]][start, end][1]
         return
     half = len(codes) // 2
     there, back = forward(codes[:half], start), backward(codes[half:], end)
