@@ -243,9 +243,10 @@ def publish_nightly(spark: SparkSession, data_dir: str, as_of, store: ReportStor
     return int(day.strftime("%Y%m%d"))
 
 
-def read_nightly(spark: SparkSession, store: ReportStore, day_key: int) -> DataFrame:
-    """The published documents of one day joined into one row."""
-    parts = [store.read(spark, m).where(F.col("day") == day_key).drop("day") for m in NIGHTLY_METRICS]
+def read_nightly(spark: SparkSession, store: ReportStore, day_key: int | None = None) -> DataFrame:
+    """The published documents of one day (or of every day) joined into one row per day."""
+    stored = [store.read(spark, m) for m in NIGHTLY_METRICS]
+    parts = [(p if day_key is None else p.where(F.col("day") == day_key)).drop("day") for p in stored]
     reg, login, orders, top = parts
     orders = orders.withColumnRenamed("order_date", "date")
     row = reg.join(login, "date").join(orders, "date").join(top, "date")

@@ -10,6 +10,16 @@ from ..operators.joins import MONEY, price_lookup, with_price
 from ..sources.tables import read_table
 
 
+def placed_orders(heads: DataFrame, units: DataFrame, prices: DataFrame) -> DataFrame:
+    """(order_id, order_ts, user_name, units, money): each order once, with the
+    time and user of its earliest header; units and money are null without lines."""
+    owners = heads.groupBy("order_id").agg(F.min(F.struct("order_ts", "user_name")).alias("first"))
+    per_product = units.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    lines = (with_price(per_product, price_lookup(prices)).groupBy("order_id")
+             .agg(F.sum("n").alias("units"), F.sum(F.col("money") * F.col("n").cast("decimal(20,0)")).cast(MONEY).alias("money")))
+    return owners.join(lines, "order_id", "left").select("order_id", "first.*", "units", "money")
+
+
 def profiles(reg: DataFrame, login: DataFrame, heads: DataFrame, units: DataFrame, prices: DataFrame) -> DataFrame:
     """Registration, logins, orders, units and spending of every user.
 
@@ -21,12 +31,8 @@ def profiles(reg: DataFrame, login: DataFrame, heads: DataFrame, units: DataFram
     good = not_error & (F.upper("action") == "LOGIN")
     logins = login.groupBy("user_name").agg(F.max(F.when(good, F.col("login_ts"))).alias("last_login"),
                                             F.count_distinct(F.when(good, utc_day("login_ts"))).alias("login_days"))
-    owners = heads.groupBy("order_id").agg(F.min(F.struct("order_ts", "user_name")).alias("first"))
-    per_product = units.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
-    lines = (with_price(per_product, price_lookup(prices)).groupBy("order_id")
-             .agg(F.sum("n").alias("units"), F.sum(F.col("money") * F.col("n").cast("decimal(20,0)")).cast(MONEY).alias("money")))
-    orders = (owners.join(lines, "order_id", "left").groupBy(F.col("first.user_name").alias("user_name"))
-              .agg(F.count(F.lit(1)).alias("orders"), F.max("first.order_ts").alias("last_order"),
+    orders = (placed_orders(heads, units, prices).groupBy("user_name")
+              .agg(F.count(F.lit(1)).alias("orders"), F.max("order_ts").alias("last_order"),
                    F.sum("units").alias("units"), F.sum("money").alias("money")))
     names = heads.select("user_name").distinct()
     both = registered.join(logins, "user_name", "full").join(names.join(orders, "user_name", "left"), "user_name", "full")

@@ -11,7 +11,8 @@ MODULES = ["cartpulse.plans.daily_reports", "cartpulse.plans.orders", "cartpulse
            "cartpulse.plans.hosts", "cartpulse.plans.feed_audits", "cartpulse.plans.baskets",
            "cartpulse.plans.store_merge", "cartpulse.plans.landing", "cartpulse.plans.profiles", "cartpulse.plans.series", "cartpulse.streaming.jobs",
            "cartpulse.streaming.documents", "cartpulse.streaming.clients",
-           "cartpulse.streaming.corrections", "cartpulse.plans.health"]
+           "cartpulse.streaming.corrections", "cartpulse.plans.health", "cartpulse.plans.day_curve",
+           "cartpulse.plans.channels", "cartpulse.plans.feed_landing"]
 
 
 def _cases():
