@@ -14,15 +14,19 @@ level are held, however long the conversation.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
-from itertools import chain
+from itertools import chain, groupby
 from math import inf
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from .common import free_name
 
@@ -38,7 +42,7 @@ KEEP, REROLE, DELETE, INSERT, CUT_OFF = 0, 3, 4, 3, 3
 INITIALS, WHOLE, TRUNCATED, GONE = "sua?", 0, 4, 8
 END = 12  # stands after the last turn
 
-FAULTS = ("blank", "duplicate", "truncated")
+FAULTS = BLANK, DUPLICATE, CUT = "blank", "duplicate", "truncated"
 
 
 def steps(code: int) -> dict[tuple[int, int], tuple[int, str]]:
@@ -113,18 +117,37 @@ def cheapest_edits(codes: bytes, start: int = START, end: int = START) -> Iterat
     yield from cheapest_edits(codes[half:], middle, end)
 
 
-def repaired_turns(codes: bytes, turns: Iterator[dict]) -> Iterator[dict]:
-    """Apply the cheapest edits to a conversation's turns."""
+def edit_turns(edits: Iterable[str], turns: Iterable[tuple]) -> Iterator[tuple]:
+    """Apply each turn's letters to turns (turn, old_role, text, fault).  Gives
+    (turn, role, text, edit, old_role, fault)."""
     state = START
-    for letters, turn in zip(cheapest_edits(codes + bytes([END])), chain(turns, [None])):
+    for letters, (turn, old_role, text, fault) in zip(edits, chain(turns, [(None, None, None, None)])):
         for edit in letters:
-            row = {"turn": None, "text": "", "old_role": None, "fault": None} if edit == "I" else dict(turn, role=turn["old_role"])
+            role = old_role
             if edit in "IR":
                 state = ASSISTANT if state == USER else USER
-                row["role"] = ROLES[state]
+                role = ROLES[state]
             elif edit == "K":
-                state = NEXT[row["role"][0]][state]
-            yield row | {"edit": edit}
+                state = NEXT[role[0]][state]
+            yield (None, role, "", edit, None, None) if edit == "I" else (turn, role, text, edit, old_role, fault)
+
+
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return chain.from_iterable(zip(*[column.to_pylist() for column in batch.columns]) for batch in batches)
+
+
+def in_batches(rows: Iterable[tuple], schema: pa.Schema, text: int) -> Iterator[pa.RecordBatch]:
+    """Rows in batches of bounded size; ``text`` is the place of the long column."""
+    full: list[tuple] = []
+    held = 0
+    for row in rows:
+        full.append(row)
+        held += len(row[text])
+        if held > 1 << 20 or len(full) == 4096:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*full), schema)], schema=schema)
+            full, held = [], 0
+    if full:
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*full), schema)], schema=schema)
 
 
 def repair_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
@@ -154,45 +177,40 @@ def repair_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
                          F.xxhash64(role, text).alias("hash"), code.cast("int").alias("code"))
     twice = (coded.withColumn("reading", F.explode(F.array(F.lit(0), F.lit(1))))
                   .withColumn("text", F.when(F.col("reading") == 1, F.col("text"))))
-    ordered = twice.repartition("conv").sortWithinPartitions("conv", "reading", F.col("turn").asc_nulls_first(), "old_role", "hash")
-    conv_type = coded.schema["conv"].dataType.simpleString()
-    fields = ["place", "turn", "role", "text", "edit", "old_role", "fault"]
-    types = pa.schema([("place", pa.int64()), ("turn", pa.int64()), *[(c, pa.string()) for c in fields[2:]]])
-
-    def repair(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, hashes, rest = [], [], iter(())
-        for batch in batches:
-            first = pa.compute.equal(batch["reading"], 0).to_numpy(zero_copy_only=False)
-            codes.append(batch["code"].to_numpy()[first].astype(np.uint8))
-            hashes.append(batch["hash"].to_numpy()[first])
-            if not first.all():
-                rest = chain([batch.slice(int(first.sum()))], batches)
-                break
-        code, hash_ = np.concatenate(codes), np.concatenate(hashes)
-        again = np.ones(len(code), dtype=bool)
-        again[np.unique(hash_, return_index=True)[1]] = False
-        fault = np.select([code >= GONE, again, code >= TRUNCATED], [1, 2, 3], 0).astype(np.uint8)
-        code = np.where(again, code % 4 + GONE, code).astype(np.uint8)
-        numbers = iter(fault)
-        rows = (dict(row, fault=(None, *FAULTS)[next(numbers)]) for batch in rest
-                for row in batch.select(["turn", "text", "old_role"]).to_pylist())
-        full: list[dict] = []
-        held = 0
-        for place, row in enumerate(repaired_turns(code.tobytes(), rows)):
-            full.append(row | {"place": place})
-            held += len(row["text"])
-            if held > 1 << 20 or len(full) == 4096:
-                yield with_key(key, full)
-                full, held = [], 0
-        if full:
-            yield with_key(key, full)
-
-    def with_key(key: tuple, rows: list[dict]) -> pa.RecordBatch:
-        batch = pa.RecordBatch.from_pylist(rows, types)
-        return pa.RecordBatch.from_arrays([pa.array([key[0].as_py()] * len(rows), key[0].type), *batch.columns], ["conv", *fields])
-
-    schema = f"conv {conv_type}, place long, turn long, role string, text string, edit string, old_role string, fault string"
-    out = ordered.groupBy("conv").applyInArrow(repair, schema)
+    # Whole partitions go to Python: a call per conversation would cost more than its repair.
+    ordered = (twice.repartition("conv").sortWithinPartitions("conv", "reading", F.col("turn").asc_nulls_first(), "old_role", "hash")
+                    .select("conv", "reading", "code", "hash", "turn", "old_role", "text"))
+    schema = StructType([coded.schema["conv"], *StructType.fromDDL(
+        "place long, turn long, role string, text string, edit string, old_role string, fault string")])
+
+    def repaired(rows: Iterator[tuple]) -> Iterator[tuple]:
+        known: dict[bytes, list[str]] = {}  # edits of short conversations, most of which are alike
+        for conv, turns in groupby(rows, itemgetter(0)):
+            codes, hashes = bytearray(), array("q")
+            for first in turns:
+                if first[1]:
+                    break
+                codes.append(first[2])
+                hashes.append(first[3])
+            new = bytearray(len(codes))
+            for at in np.unique(hashes, return_index=True)[1]:
+                new[at] = 1
+            faults = [BLANK if c >= GONE else DUPLICATE if not n else CUT if c >= TRUNCATED else None for c, n in zip(codes, new)]
+            key = bytes(c if n else c % 4 + GONE for c, n in zip(codes, new)) + bytes([END])
+            edits = known.get(key)
+            if edits is None:
+                edits = cheapest_edits(key)
+                if len(key) <= 32 and len(known) < 10_000:
+                    edits = known[key] = list(edits)
+            texts = ((turn, role, text, fault) for (*_, turn, role, text), fault in zip(chain([first], turns), faults))
+            for place, row in enumerate(edit_turns(edits, texts)):
+                yield conv, place, *row
+
+    def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return in_batches(repaired(rows_of(batches)), arrow_schema, 4)
+
+    arrow_schema = to_arrow_schema(schema)
+    out = ordered.mapInArrow(repair, schema)
     return out.withColumnRenamed("conv", free_name(out.drop("conv"), conv_col))
 
 
@@ -204,33 +222,38 @@ def conversation_audit(repaired: DataFrame, conv_col: str = "conv_id") -> DataFr
     cost adds up the edits, audit is their letters in order and
     repaired_sha256 the digest of the repaired turns as lines ``role:text``.
     """
-    ordered = repaired.repartition(conv_col).sortWithinPartitions(conv_col, "place")
-    counts = ["gaps", *FAULTS, "illegal", "cost"]
+    fields = [conv_col, "turn", "role", "text", "edit", "old_role", "fault"]
+    ordered = repaired.repartition(conv_col).sortWithinPartitions(conv_col, "place").select(*fields)
     price = {"K": KEEP, "R": REROLE, "D": DELETE, "I": INSERT}
-
-    def audit(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, letters, digest = dict.fromkeys(counts, 0), [], sha256()
-        before = turn = None
-        between = b""
-        for row in chain.from_iterable(b.to_pylist() for b in batches):
-            letters.append(row["edit"])
-            n["cost"] += price[row["edit"]] + CUT_OFF * (row["fault"] == "truncated" and row["edit"] != "D")
-            if row["edit"] != "D":
-                digest.update(between + f"{row['role']}:{row['text']}".encode())
-                between = b"\n"
-            if row["edit"] == "I":
-                continue
-            if row["fault"]:
-                n[row["fault"]] += 1
-            initial = row["old_role"][:1]
-            n["illegal"] += before is not None and before + initial not in ("su", "ua", "au")
-            before = initial
-            if row["turn"] is not None and row["turn"] != turn:
-                n["gaps"] += 0 if turn is None else row["turn"] - turn - 1
-                turn = row["turn"]
-        values = [key[0], *[pa.scalar(int(n[c])) for c in counts], pa.scalar("".join(letters)), pa.scalar(digest.hexdigest())]
-        yield pa.RecordBatch.from_arrays([pa.array([v.as_py()], v.type) for v in values], [conv_col, *counts, "audit", "repaired_sha256"])
-
-    kind = repaired.schema[conv_col].dataType.simpleString()
-    schema = f"`{conv_col}` {kind}, " + ", ".join(f"{c} long" for c in counts) + ", audit string, repaired_sha256 string"
-    return ordered.groupBy(conv_col).applyInArrow(audit, schema)
+    schema = StructType([repaired.schema[conv_col], *StructType.fromDDL(
+        "gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string, repaired_sha256 string")])
+
+    def audited(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for conv, turns in groupby(rows, itemgetter(0)):
+            gaps = illegal = cost = 0
+            faults, letters, digest = dict.fromkeys(FAULTS, 0), [], sha256()
+            before = last = None
+            between = ""
+            for _, turn, role, text, edit, old_role, fault in turns:
+                letters.append(edit)
+                cost += price[edit] + CUT_OFF * (fault == CUT and edit != "D")
+                if edit != "D":
+                    digest.update(f"{between}{role}:{text}".encode())
+                    between = "\n"
+                if edit == "I":
+                    continue
+                if fault:
+                    faults[fault] += 1
+                initial = old_role[:1]
+                illegal += before is not None and before + initial not in ("su", "ua", "au")
+                before = initial
+                if turn is not None and turn != last:
+                    gaps += 0 if last is None else turn - last - 1
+                    last = turn
+            yield conv, gaps, *faults.values(), illegal, cost, "".join(letters), digest.hexdigest()
+
+    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return in_batches(audited(rows_of(batches)), arrow_schema, 7)
+
+    arrow_schema = to_arrow_schema(schema)
+    return ordered.mapInArrow(audit, schema)
