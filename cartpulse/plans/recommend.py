@@ -1,40 +1,62 @@
 """Merchandising models: product clusters and per-buyer recommendations.
 
-Clusters use Spark ML's power iteration clustering on the co-purchase graph,
-whose nodes are numbers; product ids are mapped to them and back with a join.
+Clusters are Spark ML's k-means over positions that products take by the baskets
+they share.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import PowerIterationClustering
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.joins import broadcast_if_small
 from ..sources.tables import read_table
-from .baskets import basket_items, pair_supports
+from .baskets import basket_items
+
+# Most products whose positions (some 150 bytes each) go to every task.
+POSITIONS_LIMIT = 500_000
 
 
 # ------------------------------------------------------------------ clusters
-def product_clusters(units: DataFrame, k: int = 8, max_iter: int = 20) -> DataFrame:
-    """(product_id, cluster, orders): all products, grouped by shared baskets.
+def product_positions(items: DataFrame, dimensions: int = 16, rounds: int = 4) -> DataFrame:
+    """(product_id, position): products that share baskets lie near each other.
 
-    An edge joins two products bought together and weighs the pair's Jaccard
-    similarity of baskets.  Power iteration clustering splits the graph into
-    ``k``.  A product never bought with another has a NULL cluster.
+    Positions start at random.  In every round a basket moves to the middle of
+    its products, then each product to the middle of its baskets; at last the
+    middle of all products becomes the origin.  No pair of products is ever a
+    row, so the work is linear in the order lines, however large a basket.
     """
+    axes = [f"x{i}" for i in range(dimensions)]
+    middle = [F.avg(x).alias(x) for x in axes]
+    products = items.select("product_id").distinct()
+    known = products.count()
+    products = products.select("product_id", *[(F.xxhash64("product_id", F.lit(i)) / F.lit(2.0 ** 63)).alias(x) for i, x in enumerate(axes)])
+    for _ in range(rounds):
+        baskets = items.join(broadcast_if_small(products, POSITIONS_LIMIT, known), "product_id").groupBy("order_id").agg(*middle)
+        products = items.join(baskets, "order_id").groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"), *middle)
+    products = products.checkpoint()
+    origin = products.agg(*[(F.sum(F.col(x) * F.col("orders")) / F.sum("orders")).alias(x) for x in axes]).first()
+    return products.select("product_id", array_to_vector(F.array(*[F.col(x) - F.lit(origin[x]) for x in axes])).alias("position"))
+
+
+def product_clusters(units: DataFrame, k: int = 8) -> DataFrame:
+    """(product_id, cluster, orders): all products, in at most ``k`` groups that
+    tend to share baskets.  A product never bought with another has a NULL
+    cluster."""
     items = basket_items(units).checkpoint()
-    # Checkpointed, so that every later read sees the same ids.
-    support = (items.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
-                    .withColumn("id", F.monotonically_increasing_id()).checkpoint())
-    sa = support.select(F.col("product_id").alias("product_a"), F.col("id").alias("src"), F.col("orders").alias("oa"))
-    sb = support.select(F.col("product_id").alias("product_b"), F.col("id").alias("dst"), F.col("orders").alias("ob"))
-    edges = pair_supports(items).join(sa, "product_a").join(sb, "product_b").select(
-        "src", "dst", (F.col("support") / (F.col("oa") + F.col("ob") - F.col("support"))).alias("weight")).checkpoint()
-    if edges.isEmpty():
+    shared = items.groupBy("order_id").count().where("count > 1").select("order_id")
+    positions = product_positions(items.join(shared, "order_id").checkpoint())
+    support = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    if positions.isEmpty():
         return support.select("product_id", F.lit(None).cast("int").alias("cluster"), "orders")
-    pic = PowerIterationClustering(k=k, maxIter=max_iter, initMode="random", weightCol="weight")
-    assigned = pic.assignClusters(edges)
-    return support.join(assigned, "id", "left").select("product_id", F.col("cluster").cast("int"), "orders")
+    # Directions matter: a product's distance from the middle only tells how rare it is.
+    model = KMeans(k=k, seed=1, maxIter=20, featuresCol="direction", predictionCol="cluster")
+    placed = Normalizer(inputCol="position", outputCol="direction").transform(positions)
+    clusters = model.fit(placed).transform(placed).select("product_id", "cluster")
+    return support.join(clusters, "product_id", "left").select("product_id", F.col("cluster").cast("int"), "orders")
 
 
 # ----------------------------------------------------------- recommendations

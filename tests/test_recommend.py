@@ -3,6 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cartpulse.plans.baskets import basket_items
 from cartpulse.plans.recommend import product_clusters, recommendations
 from cartpulse.sources.tables import read_table
 
@@ -26,6 +27,25 @@ def test_every_product_is_clustered(spark, sf001):
     assert len({r.product_id for r in got}) == len(got)
 
 
+def test_clusters_share_baskets_more_than_chance(spark, sf001):
+    items = basket_items(read_table(spark, sf001, "order_units")).toPandas()
+    clusters = product_clusters(read_table(spark, sf001, "order_units")).toPandas()
+    assert clusters.groupby("cluster").size().max() < len(clusters) / 2
+    sizes = items.groupby("order_id").size()
+    placed = items[items.order_id.isin(sizes.index[sizes > 1])].merge(clusters, on="product_id")
+    pairs = lambda n: (n * (n - 1)).sum()
+    within = pairs(placed.groupby(["order_id", "cluster"]).size()) / pairs(placed.groupby("order_id").size())
+    share = lambda key: ((placed.groupby(key).size() / len(placed)) ** 2).sum()
+    same = share("product_id")  # no basket holds a product twice
+    assert within > 1.05 * (share("cluster") - same) / (1 - same)
+
+
+def test_no_shared_baskets(spark):
+    units = spark.createDataFrame([("o1", "a"), ("o2", "b"), ("o2", None)], "order_id string, product_id string")
+    assert {(r.product_id, r.cluster, r.orders) for r in product_clusters(units).collect()} == {("a", None, 1), ("b", None, 1)}
+    assert product_clusters(units.limit(0)).count() == 0
+
+
 def test_recommendations_beat_nothing_and_match_popularity(spark, sf001):
     units, heads = read_table(spark, sf001, "order_units"), read_table(spark, sf001, "order_heads")
     first = heads.groupBy("order_id").agg(F.min(F.struct("order_ts", "user_name")).alias("f")).select(
