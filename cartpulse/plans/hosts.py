@@ -217,11 +217,12 @@ def busiest_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_cpu_anomalies(spark: SparkSession, data_dir: str, split: dt.datetime = ANOMALY_SPLIT,
                        baseline_dir: str | None = None) -> DataFrame:
     """Fit the hour-of-day CPU baseline, store it as a table, and score later
-    5-minute windows against the stored baseline."""
-    cpu = cpu_values(read_table(spark, data_dir, "host_feed"))
+    5-minute windows against the stored baseline.  Copies of a record have one
+    time, so each step reads and de-duplicates its own part of the feed only."""
+    feed = read_table(spark, data_dir, "host_feed")
     path = baseline_dir or scoped_dir(spark, "tables", "cpu_baseline", data_dir)
-    fit_cpu_baseline(cpu, split).write.mode("overwrite").parquet(path)
-    return score_cpu_windows(cpu, spark.read.parquet(path), split)
+    fit_cpu_baseline(cpu_values(feed.where(F.col("timestamp") < F.lit(split))), split).write.mode("overwrite").parquet(path)
+    return score_cpu_windows(cpu_values(feed.where(F.col("timestamp") >= F.lit(split))), spark.read.parquet(path), split)
 
 
 def host_report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

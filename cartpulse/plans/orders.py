@@ -261,8 +261,7 @@ def merge_into_history_table(spark: SparkSession, new_rows: DataFrame, table_dir
 
     Every merge writes a new ``version=`` snapshot next to the old ones, so a
     reader of the previous version is never disturbed and a failed merge
-    leaves the table as it was.  Merging the same rows again writes an
-    identical snapshot.
+    leaves the table as it was.  Without a new row nothing is written.
     """
     previous = None
     version = 0
@@ -270,6 +269,9 @@ def merge_into_history_table(spark: SparkSession, new_rows: DataFrame, table_dir
         versions = spark.read.parquet(table_dir)
         version = versions.agg(F.max("version")).first()[0] or 0
         previous = versions.where(F.col("version") == version).drop("version")
+        known = previous.select("productid", "price", F.col("valid_from").alias("updated_at"))
+        if new_rows.select("productid", "price", "updated_at").subtract(known).isEmpty():
+            return previous
     merged = merge_price_history(previous, new_rows)
     target = f"{table_dir}/version={version + 1}"
     merged.write.mode("overwrite").parquet(target)

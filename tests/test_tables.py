@@ -32,6 +32,7 @@ def test_price_history_merge_is_idempotent_and_closes_rows(spark, sf001, tmp_pat
     first = sorted(orders.product_price_history(spark, sf001, root).collect())
     again = sorted(orders.product_price_history(spark, sf001, root).collect())
     assert first == again
+    assert spark.read.parquet(root).select("version").distinct().count() == 1
     # a new price written later for one product (made up for the test)
     row = first[0]
     later = spark.createDataFrame([(row.productid, "x", 9.99, None)],
