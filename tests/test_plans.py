@@ -7,7 +7,7 @@ import pytest
 
 MODULES = ["cartpulse.plans.daily_reports", "cartpulse.plans.orders", "cartpulse.plans.logins",
            "cartpulse.plans.hosts", "cartpulse.plans.feed_audits", "cartpulse.plans.series",
-           "cartpulse.plans.forecast"]
+           "cartpulse.plans.forecast", "cartpulse.plans.channels", "cartpulse.plans.day_curve", "cartpulse.plans.returning"]
 # Jobs that write tables or fit models before returning their result.
 SIDE_EFFECTS = {"landed_days", "landing_catalog_load", "daily_report_documents", "nightly_report_run", "nightly_reports", "publish_nightly", "host_cpu_anomalies",
                 "order_volume_forecast"}
