@@ -12,6 +12,7 @@ own expiry rule may delete them once no old reader is left.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import accumulate
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +43,19 @@ def partition_of(keys: list[str]) -> Column:
     return F.concat_ws("/", *[F.col(k).cast("string") for k in keys])
 
 
+def spread_partitions(rows: DataFrame, keys: list[str], pieces: dict[str, int], part: Column) -> DataFrame:
+    """Bring every partition into as many tasks of its own as ``pieces`` says, so
+    that what a task holds doesn't depend on the size of the table.  Rows of a
+    partition with the same ``part`` (a number) stay together, and so do those
+    with the same ``task``, a column that is added."""
+    ends = list(accumulate(pieces.values())) or [1]
+    tasks = rows.sparkSession.createDataFrame([(place, end - n, n) for (place, n), end in zip(pieces.items(), ends)],
+                                              "place string, first_task int, pieces int")
+    return (rows.withColumn("place", partition_of(keys)).withColumn("part", part).join(F.broadcast(tasks), "place")
+                .withColumn("task", (F.col("first_task") + F.pmod("part", "pieces")).cast("int"))
+                .select(*rows.columns, "task").repartitionById(ends[-1], "task"))
+
+
 def read_batches(spark: SparkSession, path: str, schema: str, keys: list[str], folders: list[str] | None = None,
                  files: bool = False) -> DataFrame:
     """All rows of a table, or of some of its folders; ``files`` adds the file
@@ -76,8 +90,7 @@ def merge_closed_days(spark: SparkSession, path: str, schema: str, keys: list[st
         return 0
     rows = read_batches(spark, path, schema, keys)
     last = rows.agg(F.max("batch")).first()[0]
-    large = [F.when(partition_of(keys) == place, F.pmod(F.spark_partition_id(), F.lit(int(n)))) for place, n in pieces.items() if n > 1]
-    piece = F.coalesce(*large, F.lit(0)) if large else F.lit(0)
-    (rows.where(partition_of(keys).isin(list(pieces))).withColumn("piece", piece).repartition(*keys, "piece").drop("piece")
+    crowded_rows = rows.where(partition_of(keys).isin(list(pieces)))
+    (spread_partitions(crowded_rows, keys, pieces, F.monotonically_increasing_id()).drop("task")
          .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*keys).parquet(f"{path}_merged/upto={last}"))
     return len(pieces)

@@ -20,7 +20,7 @@ from ..operators.parsing import (filter_successful_logins, filter_successful_reg
                                  parse_host_metrics, parse_login_log, parse_order_lines,
                                  parse_registration_log)
 from ..operators.ranking import SLOT_NAMES, top_k, top_k_slots
-from ..sources.compaction import merge_closed_days, partition_files, read_batches
+from ..sources.compaction import merge_closed_days, partition_files, partition_of, read_batches, spread_partitions
 from ..sources.feeds import RECORD_KEY, feed_files, stream_feed
 from ..sources.store import ReportStore
 from ..sources.tables import read_table
@@ -278,6 +278,8 @@ def read_host_fanout(spark: SparkSession, store: ReportStore) -> DataFrame:
 INTAKE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 INTAKE_SCHEMA = ("key string, value string, topic string, partition int, offset bigint, timestamp timestamp, "
                  "day date, batch bigint")
+TASK_BYTES = 128 << 20  # records that one task holds while it lands them
+ROW_BYTES = 100  # of a record besides its key and value
 
 
 def intake_stream(feeds: list[DataFrame]) -> DataFrame:
@@ -296,22 +298,21 @@ def run_intake(spark: SparkSession, job: StreamJob, feeds: list[DataFrame], trig
     no state.  Each micro-batch writes its own ``batch=`` partitions: a retried
     batch replaces exactly them, and a resumed run leaves the same table.
     """
-    path = job.store.path("intake")
+    path, keys = job.store.path("intake"), ["topic", "day"]
+    row_bytes = F.lit(ROW_BYTES) + F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.distinct().persist()
-        try:
-            new = batch
-            if job.store.has_documents(spark, "intake"):
-                days = [r.day for r in batch.select("day").distinct().collect()]  # few: the days of one batch
-                landed = spark.read.schema(INTAKE_SCHEMA).parquet(path).where(F.col("day").isin(days) & (F.col("batch") < batch_id))
-                new = batch.join(landed.select(*RECORD_KEY), RECORD_KEY, "left_anti").select(*batch.columns)
-            (new.withColumn("batch", F.lit(int(batch_id)).cast("bigint"))
-                .hint("rebalance", "topic", "day")
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("topic", "day", "batch").parquet(path))
-        finally:
-            batch.unpersist()
+        sizes = batch.groupBy("day", partition_of(keys).alias("place")).agg(F.sum(row_bytes).alias("bytes")).collect()  # few: topics and days of one batch
+        new = batch
+        if job.store.has_documents(spark, "intake"):
+            landed = spark.read.schema(INTAKE_SCHEMA).parquet(path).where(F.col("day").isin([r.day for r in sizes]) & (F.col("batch") < batch_id))
+            new = batch.join(landed.select(*RECORD_KEY), RECORD_KEY, "left_anti").select(*batch.columns)
+        # Copies meet in the task that writes them, so records are shuffled once.
+        pieces = {r.place: -(-r.bytes // TASK_BYTES) for r in sizes}
+        (spread_partitions(new, keys, pieces, F.xxhash64(*RECORD_KEY)).distinct().drop("task")
+            .withColumn("batch", F.lit(int(batch_id)).cast("bigint"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*keys, "batch").parquet(path))
     return job.start(intake_stream(feeds), sink, trigger, output_mode="append")
 
 

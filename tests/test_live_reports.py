@@ -112,6 +112,18 @@ def test_closed_days_are_merged_and_readers_see_the_same_rows(spark, land):
     assert {r.offset for r in J.read_intake(spark, job.store).collect()} == {0, 1, 2, 3, 4, 5, 9}
 
 
+def test_a_large_day_lands_through_several_tasks(spark, land, monkeypatch):
+    monkeypatch.setattr(J, "TASK_BYTES", 1000, raising=False)
+    rows = [order(n, str(n), at(1)) for n in range(60)] + [order(60, "60", at(2))]
+    job, feed = land(rows + rows[:20])  # some are delivered twice
+    J.run_intake(spark, job, [feed]).awaitTermination()
+    table, keys = job.store.path("intake"), ["topic", "day"]
+    parts = lambda: [(r.records, r.files) for r in partition_files(spark, table, J.INTAKE_SCHEMA, keys).orderBy("day").collect()]
+    (records, files), small = parts()
+    assert records == 60 and files > 4 and small == (1, 1)
+    assert merge_closed_days(spark, table, J.INTAKE_SCHEMA, keys) == 1 and parts() == [(60, 1), (1, 1)]
+
+
 def test_stored_reports_are_merged_too(spark, land, prices):
     for k in range(3):
         job, feed = land([order(2 * k, str(k), at(1)), order(2 * k + 1, str(k), at(2))])
