@@ -67,7 +67,7 @@ def nightly_reports_from_feeds(spark: SparkSession, data_dir: str, schema: str |
     publish_between(spark, tables, *days, store)
     # Between the first and the last day there may be some that no table has a row of.
     held = [read_table(spark, tables, name).select(day_number(day).alias("date")) for name, day in PARTITIONS.items() if day]
-    held = held[0].unionAll(held[1]).unionAll(held[2]).unionAll(held[3])
+    held = held[0].unionAll(held[1]).unionAll(held[2]).unionAll(held[3]).distinct()
     return read_nightly(spark, store).join(held, "date", "left_semi")
 
 

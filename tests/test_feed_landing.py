@@ -1,9 +1,12 @@
 """Nightly reports from the feeds: reruns and late records."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from cartpulse.functions.time import day_key, utc_day
 from cartpulse.plans.feed_landing import nightly_reports_from_feeds
+from cartpulse.sources.schemas import TABLES
 from cartpulse.sources.tables import read_table
 
 FEEDS = ("app_feed", "order_feed", "client_feed", "product_prices")
@@ -35,3 +38,15 @@ def test_no_records(spark, odd, tmp_path):
     for name in FEEDS:
         read_table(spark, odd, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert nightly_reports_from_feeds(spark, str(tmp_path)).count() == 0
+
+
+def test_days_are_made_distinct_before_they_are_joined(spark, tmp_path):
+    noon = dt.datetime(2024, 1, 1, 12)
+    # made-up records
+    records = {"app_feed": [], "order_feed": [(None, "1,31,1", "order_items", 0, 0, noon)], "client_feed": [(None, "1,pc", "order_client", 0, 0, noon)],
+               "product_prices": [("31", "tea", 2.5, noon)]}
+    for name, rows in records.items():
+        spark.createDataFrame(rows, TABLES[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    reports = nightly_reports_from_feeds(spark, str(tmp_path))
+    assert [(r.date, r.pc_count, r.pc_money) for r in reports.collect()] == [(20240101, 1, 2.5)]
+    assert "Aggregate" in reports._jdf.queryExecution().optimizedPlan().toString().partition("LeftSemi")[2]
